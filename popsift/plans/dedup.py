@@ -9,7 +9,7 @@ from popsift.functions.text import blank_to_null, is_empty, normalize_code
 from popsift.functions.times import is_bad_time, parse_time
 from popsift.operators import dedup as dd
 from popsift.operators.ids import fill_surrogate_ids as fill_ids
-from popsift.presets import MASTER_CODE_WIDTHS, QUESTIONS, WINDOW_END
+from popsift.presets import DEFAULT_BUILDING_CLASS, MASTER_CODE_WIDTHS, QUESTIONS, WINDOW_END
 from popsift.sources import sinks
 from popsift.sources.tables import read_table
 
@@ -203,3 +203,213 @@ def run_dedup_online(spark: SparkSession, base_dir: str, target: str) -> DataFra
     raw = read_table(spark, base_dir, "online_response")
     kept = _kept_rows(online(spark, base_dir), ONLINE_RULES).select(*raw.columns)
     return sinks.append_if_absent(kept, target)
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ------------------
+
+def _dedup_sql(table: str, online_rules: bool, residing_only: bool = True) -> str:
+    """CTEs rows -> prof -> comp -> ranked -> winners -> losers -> kept for one table."""
+    from popsift.plans import sqltext as st
+    from popsift.presets import DEDUP_KEY
+
+    if online_rules:
+        key = ", ".join(f"{c} := coalesce({st.q(c)}, '')" for c in DEDUP_KEY)
+        end, start = st.parse_time("Population_CrtdDateEnd"), st.parse_time("Population_CrtdDateStart")
+    else:
+        key = ", ".join(f"{c} := {st.q(c)}" for c in DEDUP_KEY)
+        end, start = "Population_CrtdDateEnd", "Population_CrtdDateStart"
+    order = "mnum NULLS LAST, IDEN"
+    group = "ProvCode, building_class, key"
+    where = "WHERE res = '1'" if residing_only else ""
+    return f"""
+rows0 AS (
+  SELECT *, {st.norm_code('BuildingType', 2)} AS bt, {st.norm_code('Residing', 1)} AS res,
+         NOT {st.is_empty('Household_No')} AS hh_real,
+         CASE WHEN {st.is_empty('Household_No')} THEN IDEN ELSE Household_No END AS hh_id,
+         {st.parsed_int('HouseholdMemberNumber')} AS mnum, {st.answered()} AS answered,
+         {end} AS end_t, {start} AS start_t, struct_pack({key}) AS key
+  FROM {table}),
+rows1 AS (SELECT *, {st.building_class('bt')} AS building_class FROM rows0),
+prof AS (
+  SELECT ProvCode, building_class, hh_real, hh_id,
+         first(key ORDER BY {order}) AS key, first(IDEN ORDER BY {order}) AS member_iden,
+         CAST(sum(answered) AS BIGINT) AS score,
+         first(end_t ORDER BY {order}) FILTER (WHERE end_t IS NOT NULL) AS end_time,
+         first(start_t ORDER BY {order}) FILTER (WHERE start_t IS NOT NULL) AS start_time
+  FROM rows1 {where} GROUP BY ALL),
+comp AS (SELECT * FROM prof WHERE score > 0 OR building_class = '{DEFAULT_BUILDING_CLASS}'),
+grp AS (
+  SELECT *, bool_or(end_time IS NOT NULL) OVER w AS any_end, count(*) OVER w AS households,
+         first_value(hh_real) OVER wl AS low_real, first_value(hh_id) OVER wl AS low_id
+  FROM comp
+  WINDOW w AS (PARTITION BY {group}),
+         wl AS (PARTITION BY {group} ORDER BY hh_real, hh_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+ranked AS (
+  SELECT *, CASE WHEN end_time IS NOT NULL OR NOT any_end THEN
+              rank() OVER (PARTITION BY {group}, (end_time IS NOT NULL OR NOT any_end)
+                           ORDER BY score DESC, end_time DESC NULLS LAST, start_time DESC NULLS LAST) END AS rk
+  FROM grp),
+tops AS (SELECT *, count(*) FILTER (WHERE rk = 1) OVER (PARTITION BY {group}) AS n_top FROM ranked),
+winners AS (
+  SELECT * FROM tops
+  WHERE (n_top = 1 AND rk = 1) OR (n_top > 1 AND hh_real = low_real AND hh_id = low_id)),
+losers AS (
+  SELECT c.ProvCode, c.building_class, c.hh_real, c.hh_id FROM comp c
+  ANTI JOIN winners w ON c.ProvCode = w.ProvCode AND c.building_class = w.building_class
+                     AND c.hh_real = w.hh_real AND c.hh_id = w.hh_id),
+kept AS (
+  SELECT r.*, NOT (r.res = '1' AND l.hh_id IS NOT NULL) AS is_kept FROM rows1 r
+  LEFT JOIN losers l ON r.ProvCode = l.ProvCode AND r.building_class = l.building_class
+                    AND r.hh_real = l.hh_real AND r.hh_id = l.hh_id)"""
+
+
+def _funnel_sql(table: str, online_rules: bool) -> str:
+    group = "ProvCode, building_class, key"
+    first_order = ("score DESC, end_time IS NULL, end_time DESC, start_time IS NULL, start_time DESC, "
+                   "hh_real, hh_id")
+    steps = []
+    rules = [
+        ("max", "score", None, "end_time IS NULL OR score = m"),
+        ("max", "end_time", None, "end_time IS NULL OR end_time = m"),
+        ("max", "start_time", None, "end_time IS NULL OR start_time = m"),
+        ("first", None, "end_time IS NOT NULL", "end_time IS NULL OR is_first"),
+        ("max", "score", None, "start_time IS NULL OR score = m"),
+        ("max", "start_time", None, "start_time IS NULL OR start_time = m"),
+        ("first", None, "start_time IS NOT NULL", "start_time IS NULL OR is_first"),
+        ("max", "end_time", None, "end_time IS NOT DISTINCT FROM m"),
+        ("max", "score", None, "score = m"),
+        ("max", "start_time", None, "start_time IS NOT DISTINCT FROM m"),
+        ("first", None, "true", "is_first"),
+    ]
+    previous = "f0"
+    for number, (kind, column, where, keep) in enumerate(rules, start=1):
+        alive = "dropped IS NULL"
+        if kind == "max":
+            stat = (f"SELECT *, max(CASE WHEN {alive} THEN {column} END) OVER (PARTITION BY {group}) AS m, "
+                    f"false AS is_first FROM {previous}")
+        else:
+            cond = f"{alive} AND ({where})"
+            stat = (f"SELECT *, NULL AS m, coalesce(hh_real = first_value(CASE WHEN {cond} THEN hh_real END) "
+                    f"OVER wf AND hh_id = first_value(CASE WHEN {cond} THEN hh_id END) OVER wf, false) "
+                    f"AND {cond} AS is_first FROM {previous} "
+                    f"WINDOW wf AS (PARTITION BY {group} ORDER BY ({cond}) DESC, {first_order} "
+                    f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
+        steps.append(
+            f"f{number} AS (SELECT * EXCLUDE (m, is_first, dropped), CASE WHEN {alive} AND NOT coalesce({keep}, false) "
+            f"THEN {number} ELSE dropped END AS dropped FROM ({stat}))")
+        previous = f"f{number}"
+    counts = ", ".join(f"count(*) FILTER (WHERE dropped IS NULL OR dropped > {s}) AS s{s}" for s in range(12))
+    unpivot = " UNION ALL ".join(
+        f"SELECT ProvCode, building_class, {s} AS step, greatest(s{s} - 1, 0) AS d FROM per_group"
+        for s in range(12))
+    return f"""WITH {_dedup_sql(table, online_rules)},
+f0 AS (SELECT c.*, CAST(NULL AS INTEGER) AS dropped FROM comp c
+       JOIN (SELECT {group} FROM comp GROUP BY ALL HAVING count(*) > 1) USING ({group})),
+{', '.join(steps)},
+per_group AS (SELECT {group}, {counts} FROM {previous} GROUP BY ALL),
+dup AS ({unpivot}),
+classes AS (SELECT DISTINCT ProvCode, building_class FROM comp),
+steps AS (SELECT * FROM classes CROSS JOIN range(12) AS t(step))
+SELECT s.ProvCode, s.building_class, CAST(s.step AS INTEGER) AS step,
+       CAST(coalesce(sum(d.d), 0) AS BIGINT) AS Duplicated
+FROM steps s LEFT JOIN dup d ON s.ProvCode = d.ProvCode AND s.building_class = d.building_class AND s.step = d.step
+GROUP BY 1, 2, 3
+"""
+
+
+def _audit_sql(table: str, online_rules: bool) -> str:
+    return f"""WITH {_dedup_sql(table, online_rules)}
+SELECT ProvCode, building_class, EA_Code_15, count(*) AS All_POP_Count,
+       count(DISTINCT (hh_real, hh_id)) AS All_HH_Count, count(*) FILTER (WHERE is_kept) AS POP_Count,
+       count(DISTINCT (hh_real, hh_id)) FILTER (WHERE is_kept) AS HH_Count
+FROM kept WHERE EA_Code_15 IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def _kept_sql(table: str, online_rules: bool) -> str:
+    return f"""WITH {_dedup_sql(table, online_rules)}
+SELECT IDEN, Household_No, ProvCode, bt AS BuildingType, res AS Residing FROM kept WHERE is_kept
+"""
+
+
+def _normalize_codes_sql() -> str:
+    from popsift.plans import sqltext as st
+    cols = ", ".join(f"{st.norm_code(c, w)} AS {c}" for c, w in MASTER_CODE_WIDTHS.items())
+    return f"SELECT IDEN, {cols} FROM master_record"
+
+
+def _blank_tokens_sql() -> str:
+    from popsift.plans import sqltext as st
+    cols = ", ".join(f"CASE WHEN Residing = '1' AND {st.is_blank(st.q(c))} THEN NULL ELSE {st.q(c)} END AS {c}"
+                     for c in QUESTIONS)
+    return f"SELECT IDEN, {cols} FROM master_record"
+
+
+def _class_counts_sql() -> str:
+    from popsift.plans import sqltext as st
+    return (f"SELECT ProvCode, {st.building_class(st.norm_code('BuildingType', 2))} AS building_class, "
+            f"count(*) AS rows FROM master_record GROUP BY 1, 2")
+
+
+def _area_counts_sql() -> str:
+    return f"""WITH {_dedup_sql('master_record', False)}
+SELECT ProvCode, building_class, EA_Code_15, count(*) AS rows, count(DISTINCT (hh_real, hh_id)) AS households
+FROM rows1 WHERE EA_Code_15 IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+NORMALIZE_CODES_SQL = _normalize_codes_sql()
+BLANK_TOKENS_TO_NULL_SQL = _blank_tokens_sql()
+BUILDING_CLASS_COUNTS_SQL = _class_counts_sql()
+AREA_COUNTS_SQL = _area_counts_sql()
+HOUSEHOLD_PROFILES_SQL = f"""WITH {_dedup_sql('master_record', False, residing_only=False)}
+SELECT ProvCode, building_class, CASE WHEN hh_real THEN hh_id END AS Household_No, member_iden, score,
+       end_time, start_time FROM prof
+"""
+SURVIVOR_CHOICE_SQL = f"""WITH {_dedup_sql('master_record', False)}
+SELECT ProvCode, building_class, member_iden AS winner_iden, households FROM winners WHERE households >= 2
+"""
+SURPLUS_DUPLICATES_SQL = f"""WITH {_dedup_sql('master_record', False)}
+SELECT ProvCode, building_class, count(*) AS households, count(DISTINCT key) AS keys,
+       count(*) - count(DISTINCT key) AS surplus FROM comp GROUP BY 1, 2
+"""
+DEDUP_HOUSEHOLDS_SQL = _kept_sql("master_record", False)
+DEDUP_AREA_AUDIT_SQL = _audit_sql("master_record", False)
+DEDUP_FUNNEL_SQL = _funnel_sql("master_record", False)
+DEDUP_ONLINE_SQL = _kept_sql("online_response", True)
+DEDUP_ONLINE_AREA_AUDIT_SQL = _audit_sql("online_response", True)
+DEDUP_ONLINE_FUNNEL_SQL = _funnel_sql("online_response", True)
+POPULATION_BY_SEX_SQL = f"""WITH {_dedup_sql('master_record', False)}
+SELECT ProvCode, regexp_replace(Sex, '^\\s+|\\s+$', '', 'g') AS Sex, count(*) AS persons
+FROM kept WHERE is_kept AND Population_No IS NOT NULL AND Population_No <> '' GROUP BY 1, 2
+"""
+HOUSEHOLD_SIZE_DISTRIBUTION_SQL = """
+SELECT ProvCode, size, count(*) AS households FROM (
+  SELECT ProvCode, Household_No, count(*) FILTER (WHERE Population_No IS NOT NULL AND Population_No <> '') AS size
+  FROM master_record WHERE Household_No IS NOT NULL AND Household_No <> '' GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+
+def _response_times_sql() -> str:
+    from popsift.plans import sqltext as st
+
+    def bad(c: str) -> str:
+        s = st.strip(c)
+        return f"({s} IS NOT NULL AND {s} NOT IN ('', 'nan') AND {st.parse_time(c)} IS NULL)"
+    return (f"SELECT IDEN, {st.parse_time('Population_CrtdDateStart')} AS start_time, "
+            f"{st.parse_time('Population_CrtdDateEnd')} AS end_time, "
+            f"{bad('Population_CrtdDateStart')} AS bad_start, {bad('Population_CrtdDateEnd')} AS bad_end "
+            f"FROM online_response")
+
+
+def _late_sql() -> str:
+    from popsift.plans import sqltext as st
+    t = st.parse_time("Population_CrtdDateStart")
+    return (f"SELECT IDEN, ProvCode, {t} AS start_time FROM online_response "
+            f"WHERE {t} >= TIMESTAMP '{WINDOW_END}'")
+
+
+PARSE_RESPONSE_TIMES_SQL = _response_times_sql()
+ONLINE_LATE_RESPONSES_SQL = _late_sql()

@@ -308,3 +308,143 @@ def approx_interview_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("ProvCode", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3")))
 
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ------------------
+
+_ACTIVE = "IsActive = 1 AND ApproveStatusSupCode IN ('W', '')"
+_UNIQUE_AREAS = ("SELECT EA_CODE_15, any_value(EA_No) AS EA_No, any_value(MunTaoCode) AS MunTaoCode, "
+                 "any_value(ApproveDateProv) AS ApproveDateProv, any_value(ApproveStatusProv) AS ApproveStatusProv, "
+                 "any_value(AreaCode) AS AreaCode, any_value(VillCode) AS VillCode, any_value(VillName) AS VillName "
+                 "FROM ea_control GROUP BY EA_CODE_15 HAVING count(*) = 1")
+
+ACTIVE_BUILDINGS_SQL = f"""
+SELECT Building_No, EA_Code_15, ProvCode, ApproveStatusSupCode, AssignDetailId
+FROM census_building WHERE {_ACTIVE} AND AssignDetailId IS NOT NULL
+"""
+
+FLATTEN_CENSUS_SQL = f"""
+WITH b AS (SELECT * FROM census_building WHERE {_ACTIVE} AND AssignDetailId IS NOT NULL),
+h AS (SELECT * FROM census_household WHERE {_ACTIVE} AND Building_No <> ''),
+p AS (SELECT * FROM census_person WHERE {_ACTIVE} AND Building_No <> '' AND Household_No <> '')
+SELECT b.Building_No, h.Household_No, p.Population_No, b.ProvCode, p.HouseholdMemberNumber, p.FirstName
+FROM b LEFT JOIN h ON b.Building_No = h.Building_No
+LEFT JOIN p ON h.Building_No = p.Building_No AND h.Household_No = p.Household_No
+"""
+
+APPROVED_AREA_RECORDS_SQL = f"""
+WITH a AS ({_UNIQUE_AREAS})
+SELECT b.Building_No, b.EA_Code_15, a.EA_No, a.MunTaoCode, a.ApproveDateProv
+FROM census_building b JOIN a ON b.EA_Code_15 = a.EA_CODE_15 WHERE a.ApproveStatusProv = 'Y'
+"""
+
+PROVINCE_LABEL_MISMATCHES_SQL = """
+SELECT b.ProvCode, b.RegCode, b.ProvName AS found_prov_name, b.RegName AS found_reg_name,
+       l.ProvName AS expected_prov_name, l.RegName AS expected_reg_name, count(*) AS rows
+FROM census_building b JOIN prov_labels l ON b.ProvCode = l.ProvCode AND b.RegCode = l.RegCode
+WHERE b.ProvName IS DISTINCT FROM l.ProvName OR b.RegName IS DISTINCT FROM l.RegName
+GROUP BY ALL
+"""
+
+REPAIR_PROVINCE_LABELS_SQL = """
+SELECT b.Building_No, b.RegCode, b.ProvCode,
+       CASE WHEN l.ProvCode IS NOT NULL THEN l.ProvName ELSE b.ProvName END AS ProvName,
+       CASE WHEN l.ProvCode IS NOT NULL THEN l.RegName ELSE b.RegName END AS RegName
+FROM census_building b LEFT JOIN prov_labels l ON b.RegCode = l.RegCode AND b.ProvCode = l.ProvCode
+"""
+
+BACKFILL_AREA_VILLAGE_SQL = f"""
+WITH a AS ({_UNIQUE_AREAS}),
+s AS (SELECT *, CASE WHEN AreaCode = '1' THEN '00' ELSE VilCode END AS v1 FROM census_building)
+SELECT s.Building_No,
+       CASE WHEN s.AreaCode IS NULL OR s.AreaCode = '' THEN a.AreaCode ELSE s.AreaCode END AS AreaCode,
+       CASE WHEN s.v1 IS NULL OR length(s.v1) < 2 THEN a.VillCode ELSE s.v1 END AS VilCode,
+       CASE WHEN s.v1 IS NULL OR length(s.v1) < 2 THEN a.VillName ELSE s.VilName END AS VilName
+FROM s LEFT JOIN a ON s.EA_Code_15 = a.EA_CODE_15
+"""
+
+
+def _clean_location_sql() -> str:
+    from popsift.plans.sqltext import strip
+    trimmed = ", ".join(f"{strip(c)} AS {c}" for c in fo.LOCATION_TEXT[:-1])
+    capital = strip(f"regexp_replace({strip('DistName')}, '^เขต', '')")
+    return (f"SELECT Building_No, {trimmed}, CASE WHEN ProvCode = '10' THEN {capital} "
+            f"ELSE {strip('DistName')} END AS DistName FROM census_building")
+
+
+CLEAN_LOCATION_TEXT_SQL = _clean_location_sql()
+
+ID_AUDIT_SQL = """
+WITH c AS (SELECT IDEN, count(*) AS n FROM master_record GROUP BY IDEN)
+SELECT CAST(length(IDEN) AS INTEGER) AS id_length, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(CASE WHEN n > 1 THEN n END), 0) AS BIGINT) AS repeated
+FROM c GROUP BY 1
+"""
+
+MISSING_TIMESTAMP_COUNTS_SQL = """
+SELECT 'Population_CrtdDateStart' AS column_name, count(*) AS rows,
+       count(*) - count(Population_CrtdDateStart) AS missing FROM master_record
+UNION ALL
+SELECT 'Population_CrtdDateEnd', count(*), count(*) - count(Population_CrtdDateEnd) FROM master_record
+"""
+
+MASTER_OUTPUT_ORDER_SQL = f"""
+SELECT IDEN, row_number() OVER (ORDER BY {', '.join(c + ' NULLS LAST' for c in (*OUTPUT_ORDER, 'IDEN'))}) AS position
+FROM master_record
+"""
+
+ENUMERATION_PROGRESS_SQL = """
+WITH p AS (SELECT Building_No, Household_No, count(*) AS n FROM census_person GROUP BY 1, 2),
+h AS (SELECT h.Building_No, count(*) AS households, sum(p.n) AS persons
+      FROM census_household h LEFT JOIN p ON h.Building_No = p.Building_No AND h.Household_No = p.Household_No
+      GROUP BY 1),
+a AS (SELECT EA_CODE_15 FROM ea_control GROUP BY 1 HAVING count(*) = 1 AND any_value(ApproveStatusProv) = 'Y')
+SELECT b.EA_Code_15, count(*) AS buildings, coalesce(sum(h.households), 0) AS households,
+       coalesce(sum(h.persons), 0) AS persons, bool_or(a.EA_CODE_15 IS NOT NULL) AS approved
+FROM census_building b LEFT JOIN h ON b.Building_No = h.Building_No
+LEFT JOIN a ON b.EA_Code_15 = a.EA_CODE_15
+WHERE b.EA_Code_15 IS NOT NULL GROUP BY b.EA_Code_15
+"""
+
+
+def _quarantine_sql() -> str:
+    from popsift.schema import CENSUS_PERSON
+    all_columns = ", ".join(f'"{f.name}"' for f in CENSUS_PERSON.fields)
+    return f"""
+WITH hk AS (SELECT DISTINCT Household_No, Building_No FROM census_household WHERE Household_No <> ''),
+lp AS (SELECT DISTINCT ProvCode FROM prov_labels),
+r AS (SELECT p.Population_No, p.ProvCode,
+             (p.Household_No IS NULL OR p.Household_No = '' OR hk.Household_No IS NULL) AS orphan,
+             (lp.ProvCode IS NULL) AS bad, coalesce(p.CrtdDateStart >= TIMESTAMP '{WINDOW_END}', false) AS late
+      FROM census_person p
+      LEFT JOIN hk ON p.Household_No = hk.Household_No AND p.Building_No = hk.Building_No
+      LEFT JOIN lp ON p.ProvCode = lp.ProvCode)
+SELECT Population_No, ProvCode, 'orphan' AS reason FROM r WHERE orphan
+UNION ALL SELECT Population_No, ProvCode, 'bad_province' FROM r WHERE bad
+UNION ALL SELECT Population_No, ProvCode, 'late' FROM r WHERE late
+UNION ALL SELECT Population_No, ProvCode, 'repeat' FROM (
+  SELECT Population_No, ProvCode, row_number() OVER (PARTITION BY {all_columns}) AS copy FROM census_person)
+WHERE copy > 1
+"""
+
+
+FIELD_QUARANTINE_SQL = _quarantine_sql()
+
+INTERVIEWER_WORKLOAD_SQL = """
+SELECT CrtdByCode, count(*) AS persons, count(m) AS timed, CAST(quantile_disc(m, 0.5) AS DOUBLE) AS median_minutes
+FROM (SELECT CrtdByCode, date_diff('microsecond', CrtdDateStart, CrtdDateEnd) / 60000000.0 AS m
+      FROM census_person WHERE CrtdByCode IS NOT NULL)
+GROUP BY 1
+"""
+
+APPEND_NEW_PROVINCES_SQL = f"""
+WITH b AS (SELECT * FROM census_building WHERE {_ACTIVE} AND AssignDetailId IS NOT NULL),
+h AS (SELECT * FROM census_household WHERE {_ACTIVE} AND Building_No <> ''),
+p AS (SELECT * FROM census_person WHERE {_ACTIVE} AND Building_No <> '' AND Household_No <> ''),
+a AS ({_UNIQUE_AREAS})
+SELECT b.ProvCode, b.Building_No, h.Household_No, p.Population_No
+FROM b LEFT JOIN h ON b.Building_No = h.Building_No
+LEFT JOIN p ON h.Building_No = p.Building_No AND h.Household_No = p.Household_No
+JOIN a ON b.EA_Code_15 = a.EA_CODE_15
+WHERE a.ApproveStatusProv = 'Y' AND b.ProvCode NOT IN (SELECT ProvCode FROM master_record WHERE ProvCode IS NOT NULL)
+"""
