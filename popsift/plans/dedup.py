@@ -77,10 +77,11 @@ def fill_surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blank_tokens_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Placeholder answers of residing rows turned into nulls."""
+    """Placeholder answers of residing rows turned into nulls (names, sex, birth year, age, gender shown)."""
     m = master(spark, base_dir)
     residing = F.coalesce(F.col("Residing") == "1", F.lit(False))
-    return m.select("IDEN", *[F.when(residing, blank_to_null(q)).otherwise(F.col(q)).alias(q) for q in QUESTIONS])
+    cleaned = m.select("IDEN", *[F.when(residing, blank_to_null(q)).otherwise(F.col(q)).alias(q) for q in QUESTIONS])
+    return cleaned.select("IDEN", "FirstName", "LastName", "Sex", "YearOfBirth", "Age_01", "Gender")
 
 
 def household_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,14 +128,20 @@ def survivors_for_publishing(df: DataFrame, rules: dd.DedupRules = FIELD_RULES)
 
 
 def publish_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Survivor rows as they are written to the survivor table (all 54 master columns)."""
-    return survivors_for_publishing(master(spark, base_dir))
+    """Survivor rows as they are written to the survivor table, shown by key columns.
+
+    ``survivors_for_publishing`` gives all 54 master columns; ``run_publish_survivors``
+    writes them to both targets.
+    """
+    return survivors_for_publishing(master(spark, base_dir)).select(
+        "IDEN", "ProvCode", "Household_No", "BuildingType", "Residing", "FirstName")
 
 
 def run_publish_survivors(spark: SparkSession, base_dir: str, survivor_target: str,
                           master_target: str) -> dict[str, DataFrame]:
     """Write the survivors to both targets, each guarded per province."""
-    return sinks.publish_to_targets(publish_survivors(spark, base_dir), [survivor_target, master_target])
+    return sinks.publish_to_targets(survivors_for_publishing(master(spark, base_dir)),
+                                    [survivor_target, master_target])
 
 
 def export_area_audit_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:

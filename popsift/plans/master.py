@@ -121,11 +121,23 @@ def assign_master_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         "IDEN", "EA_Code_15", "Building_No", "Household_No", "Population_No")
 
 
-def build_master(spark: SparkSession, base_dir: str) -> DataFrame:
+# Columns of the master build's summary view (the full record has 54 columns).
+BUILD_MASTER_COLUMNS = (
+    "IDEN", "EA_Code_15", "Building_No", "Household_No", "Population_No", "ProvCode", "ProvName",
+    "RegName", "AreaCode", "VilCode", "VilName", "FirstName", "LastName", "DataSources",
+)
+
+
+def build_master_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide master: approved field rows with repaired geography, lineage and ids."""
     return build_master_frame(_field_tables(spark, base_dir))
 
 
+def build_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master build, shown by its ids, geography repairs, names and lineage."""
+    return build_master_record(spark, base_dir).select(*BUILD_MASTER_COLUMNS)
+
+
 def stage_counts(t: dict[str, DataFrame], written: DataFrame | None = None) -> DataFrame:
     """Rows per province at each stage of the master build (stages with rows only)."""
     b, h, p = active_field(t)
@@ -178,7 +190,7 @@ def stage_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_new_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Built master rows of the provinces the existing master does not hold yet."""
-    built = build_master(spark, base_dir)
+    built = build_master_record(spark, base_dir)
     master = read_table(spark, base_dir, "master_record")
     return sinks.rows_for_new_provinces(built, master).select(
         "ProvCode", "Building_No", "Household_No", "Population_No")

@@ -244,13 +244,24 @@ def sequential_register_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_register_ids(register_persons(register, master), master).select("HOUSE_ID", "position", "IDEN")
 
 
-def top_up_from_register(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register persons missing from the master, as master rows with new ids."""
-    register, master = _tables(spark, base_dir)
+TOP_UP_COLUMNS = (
+    "IDEN", "ProvCode", "DistCode", "SubDistCode", "VilCode", "HouseNumber", "Sex",
+    "NationalityNumeric", "Residing", "BuildingType", "DataSources",
+)
+
+
+def register_top_up_rows(register: DataFrame, master: DataFrame) -> DataFrame:
+    """Register persons missing from ``master``, as full master rows with new ids."""
     rows = to_master_layout(with_register_ids(register_persons(register, master), master))
     return rows.withColumn("BuildingType", normalize_code("BuildingType", 2))
 
 
+def top_up_from_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register persons missing from the master, with new ids, address, sex and nationality."""
+    register, master = _tables(spark, base_dir)
+    return register_top_up_rows(register, master).select(*TOP_UP_COLUMNS)
+
+
 def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
     """Append register persons to a master copy at ``target``; a rerun adds nothing.
 
