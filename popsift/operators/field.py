@@ -49,16 +49,17 @@ def approved_areas(control: DataFrame, key: str = "EA_CODE_15",
     return unique_areas(control, key, columns).where(F.col("ApproveStatusProv") == "Y")
 
 
-def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFrame,
-                      household_prefix: str = "Household_", person_prefix: str = "Population_") -> DataFrame:
-    """One row per person, plus one row per building without households and per
-    household without persons.
-
-    Households join buildings on ``Building_No``; persons join households on
-    (``Building_No``, ``Household_No``). Null or '' keys never match, so such
-    children vanish with the other orphans. Household and person columns that
-    clash with building columns get a level prefix; the join keys keep the
-    parent's name and the children's ids keep their own names.
+def join_households(building: DataFrame, household: DataFrame,
+                    household_prefix: str = "Household_") -> DataFrame:
+    """Buildings with their households: one row per household, plus one row per
+    building without households (household columns null).
+
+    Households join on ``Building_No``; a null or '' key never matches. Household
+    columns that clash with building columns get ``household_prefix``; the
+    household's own ``Household_No`` keeps its name. The match is an inner join
+    plus an anti join for childless buildings, so a building with very many
+    households can be split across tasks by adaptive skew handling (a left
+    outer join may only split its left side).
     """
     b_cols = set(building.columns)
 
@@ -69,9 +70,23 @@ def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFra
 
     hh = household.where(~is_empty("Building_No"))
     hh = hh.select(*[F.col(c).alias(household_name(c)) for c in hh.columns])
-    joined = building.join(hh, building["Building_No"] == hh["_hh_building"], "left")
+    matched = building.join(hh, building["Building_No"] == hh["_hh_building"], "inner").drop("_hh_building")
+    parents = hh.select(F.col("_hh_building").alias("Building_No"))
+    childless = building.join(parents, ["Building_No"], "left_anti")
+    return matched.unionByName(childless, allowMissingColumns=True).select(*matched.columns)
 
-    taken = set(joined.columns)
+
+def join_persons(units: DataFrame, person: DataFrame, how: str = "left",
+                 person_prefix: str = "Population_", parent_columns: Sequence[str] | None = None) -> DataFrame:
+    """Units (building-household rows) with their persons.
+
+    Persons join on (``Building_No``, ``Household_No``); null or '' keys never
+    match. With ``how='left'`` a unit without persons stays as one row with
+    null person columns; ``how='inner'`` keeps person rows only. Person columns
+    that clash with ``parent_columns`` (by default the units' columns) get
+    ``person_prefix``; ``Population_No`` keeps its name.
+    """
+    taken = set(parent_columns if parent_columns is not None else units.columns)
 
     def person_name(c: str) -> str:
         if c == "Population_No":
@@ -80,10 +95,32 @@ def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFra
 
     pp = person.where(~is_empty("Building_No") & ~is_empty("Household_No"))
     pp = pp.select(*[F.col(c).alias(person_name(c)) for c in pp.columns])
-    cond = ((joined["_hh_building"] == pp[person_prefix + "Building_No"]) &
-            (joined["Household_No"] == pp[person_prefix + "Household_No"]))
-    flat = joined.join(pp, cond, "left")
-    return flat.drop("_hh_building")
+    pb, ph = person_prefix + "Building_No", person_prefix + "Household_No"
+    if how == "inner":
+        cond = (units["Building_No"] == pp[pb]) & (units["Household_No"] == pp[ph])
+        return units.join(pp, cond, "inner")
+    # Left join written as inner join plus units without persons, so a
+    # household with very many persons can be split across tasks.
+    matched = units.join(pp, (units["Building_No"] == pp[pb]) & (units["Household_No"] == pp[ph]), "inner")
+    keys = pp.select(F.col(pb).alias("_pb"), F.col(ph).alias("_ph"))
+    empty = units.join(keys, (units["Building_No"] == keys["_pb"]) & (units["Household_No"] == keys["_ph"]),
+                       "left_anti")
+    return matched.unionByName(empty, allowMissingColumns=True).select(*matched.columns)
+
+
+def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFrame,
+                      household_prefix: str = "Household_", person_prefix: str = "Population_") -> DataFrame:
+    """One row per person, plus one row per building without households and per
+    household without persons.
+
+    Households join buildings on ``Building_No``; persons join households on
+    (``Building_No``, ``Household_No``). Null or '' keys never match, so such
+    children vanish with the other orphans. Household and person columns that
+    clash with building columns get a level prefix; the join keys keep the
+    parent's name and the children's ids keep their own names.
+    """
+    units = join_households(building, household, household_prefix)
+    return join_persons(units, person, "left", person_prefix)
 
 
 def attach_areas(df: DataFrame, areas: DataFrame, how: str = "left",

@@ -4,6 +4,13 @@ Numbering rows within a group must not put a large group into one task, so
 positions come from a range-partitioned sort: each partition numbers its rows
 locally, and a small table of per-(partition, group) counts gives every
 partition its offset within the group.
+
+The sorted, partition-tagged rows are checkpointed before the counts are
+taken. A range partitioning depends on a sample of its input, and input that
+comes out of a shuffle arrives in a varying order, so two evaluations (or a
+recomputation after a lost executor) could place rows in different
+partitions; reading both the counts and the rows from one checkpoint keeps
+every position consistent.
 """
 
 from __future__ import annotations
@@ -38,6 +45,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
     keys = [F.col(g).asc_nulls_last() for g in group] + _order_columns(order)
     ordered = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

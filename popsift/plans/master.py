@@ -40,16 +40,24 @@ def flatten_active(t: dict[str, DataFrame]) -> DataFrame:
     return fo.flatten_hierarchy(*active_field(t))
 
 
-def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> DataFrame:
-    """Approved-area rows with repaired geography, lineage and ids, in master layout."""
+def repaired_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> DataFrame:
+    """Approved-area rows with repaired labels and geography and their lineage code.
+
+    Every step reads building, household or area columns only, so it gives the
+    same result on building-household units as on their flattened person rows.
+    """
     areas = fo.approved_areas(control)
     rows = fo.attach_areas(flat, areas, how="inner")
     rows = fo.repair_labels(rows, labels, keys=["ProvCode"])
     rows = fo.force_municipal_village(rows)
     rows = fo.backfill_from_areas(rows)
     rows = fo.clean_location_text(rows)
-    rows = rows.withColumn("DataSources", fo.tag_source("Household_CrtdByName"))
-    rows = assign_scrambled_ids(rows, "EA_Code_15", ID_ORDER)
+    return rows.withColumn("DataSources", fo.tag_source("Household_CrtdByName"))
+
+
+def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> DataFrame:
+    """Approved-area rows with repaired geography, lineage and ids, in master layout."""
+    rows = assign_scrambled_ids(repaired_rows(flat, control, labels), "EA_Code_15", ID_ORDER)
     return rows.select(*MASTER_COLUMNS)
 
 
