@@ -6,11 +6,12 @@ locally, and a small table of per-(partition, group) counts gives every
 partition its offset within the group.
 
 The sorted, partition-tagged rows are checkpointed before the counts are
-taken. A range partitioning depends on a sample of its input, and input that
-comes out of a shuffle arrives in a varying order, so two evaluations (or a
-recomputation after a lost executor) could place rows in different
+taken. A range partitioning depends on a random sample of its input (seeded
+per evaluation), so two evaluations, or a recomputation after a lost
+executor, could draw different bounds and place rows in different
 partitions; reading both the counts and the rows from one checkpoint keeps
-every position consistent.
+every position consistent. Within the checkpoint's own plan, the shuffles
+upstream of the sample are computed once and shared with the sort.
 """
 
 from __future__ import annotations
