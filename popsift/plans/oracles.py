@@ -6,7 +6,7 @@ DuckDB and compare its rows with the Spark job's rows.
 
 from __future__ import annotations
 
-from popsift.plans import dedup, master
+from popsift.plans import dedup, master, register
 
 ORACLE_SQL: dict[str, str] = {
     "active_buildings": master.ACTIVE_BUILDINGS_SQL,
@@ -40,4 +40,15 @@ ORACLE_SQL: dict[str, str] = {
     "household_size_distribution": dedup.HOUSEHOLD_SIZE_DISTRIBUTION_SQL,
     "parse_response_times": dedup.PARSE_RESPONSE_TIMES_SQL,
     "online_late_responses": dedup.ONLINE_LATE_RESPONSES_SQL,
+    "register_regions": register.REGISTER_REGIONS_SQL,
+    "register_building_types": register.REGISTER_BUILDING_TYPES_SQL,
+    "register_area_class": register.REGISTER_AREA_CLASS_SQL,
+    "register_occupancy": register.REGISTER_OCCUPANCY_SQL,
+    "synthesize_area_code": register.SYNTHESIZE_AREA_CODE_SQL,
+    "register_local_codes": register.REGISTER_LOCAL_CODES_SQL,
+    "register_count_conflicts": register.REGISTER_COUNT_CONFLICTS_SQL,
+    "expand_register_counts": register.EXPAND_REGISTER_COUNTS_SQL,
+    "register_new_addresses": register.REGISTER_NEW_ADDRESSES_SQL,
+    "sequential_register_ids": register.SEQUENTIAL_REGISTER_IDS_SQL,
+    "top_up_from_register": register.TOP_UP_FROM_REGISTER_SQL,
 }

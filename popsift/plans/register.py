@@ -281,3 +281,160 @@ def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str) ->
     to_master_layout(staged).write.mode("append").partitionBy("ProvCode").parquet(target)
     staged.select("HOUSE_ID").distinct().write.mode("append").parquet(applied_path)
     return to_master_layout(staged)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+def _sql_text(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_code_map(column: str, mapping: dict) -> str:
+    groups: dict[str, list] = {}
+    for code, value in mapping.items():
+        groups.setdefault(value, []).append(str(code))
+    arms = " ".join(f"WHEN {column} IN ({', '.join(codes)}) THEN '{value}'" for value, codes in groups.items())
+    return f"(CASE {arms} END)"
+
+
+def _sql_region(column: str = "CC_CODE") -> str:
+    groups: dict[str, list] = {}
+    for low, high, region in REGION_RANGES:
+        groups.setdefault(region, []).append(f"{column} BETWEEN {low} AND {high}")
+    arms = " ".join(f"WHEN {' OR '.join(conds)} THEN '{region}'" for region, conds in groups.items())
+    return f"(CASE {arms} END)"
+
+
+def _sql_area(column: str = "RCODE_NAME", label: bool = False) -> str:
+    arms = " ".join(f"WHEN contains({column}, '{fragment}') THEN '{name if label else code}'"
+                    for fragment, code, name in AREA_CLASS_RULES)
+    return f"(CASE {arms} END)"
+
+
+def _sql_last2(column: str) -> str:
+    return f"lpad(CAST(abs({column}) % 100 AS VARCHAR), 2, '0')"
+
+
+_SQL_DWELLING = f"(HTYPE_NAME IS NULL OR HTYPE_NAME IN ({_sql_text(DWELLING_TYPE_NAMES)}))"
+_SQL_SYNTHETIC_EA = (f"coalesce(EA_Code_15, CASE WHEN {_sql_region()} IS NOT NULL THEN {_sql_region()} || "
+                     f"coalesce(CAST(TT_CODE AS VARCHAR), '0') || coalesce({_sql_area()}, '0') || '0' || "
+                     f"coalesce({_sql_last2('MM')}, '00') END)")
+
+
+def _new_person_rows_sql() -> str:
+    """CTEs ``new_dwellings`` and ``persons`` (new register persons with their id)."""
+    from popsift.plans.sqltext import norm_code, strip
+    counts = [f"greatest(coalesce({c}, 0), 0)" for c in REGISTER_COUNT_COLUMNS]
+    return f"""
+keyed AS (
+  SELECT *, lpad(CAST(CC_CODE AS VARCHAR), 2, '0') AS k_prov, {_sql_last2('AA_CODE')} AS k_dist,
+         {_sql_last2('TT_CODE')} AS k_sub, {_sql_last2('MM')} AS k_vil, {strip('HNO')} AS k_house
+  FROM house_register WHERE {_SQL_DWELLING}),
+master_keys AS (
+  SELECT DISTINCT {norm_code('ProvCode', 2)} AS p, {norm_code('DistCode', 2)} AS d,
+         {norm_code('SubDistCode', 2)} AS s, {norm_code('VilCode', 2)} AS v, {strip('HouseNumber')} AS h
+  FROM master_record),
+new_dwellings AS (
+  SELECT * FROM keyed WHERE NOT EXISTS (
+    SELECT 1 FROM master_keys WHERE p = k_prov AND d = k_dist AND s = k_sub AND v = k_vil AND h = k_house)),
+counted AS (
+  SELECT *, {counts[0]} AS c1, {counts[1]} AS c2, {counts[2]} AS c3, {counts[3]} AS c4 FROM new_dwellings),
+expanded AS (
+  SELECT *, CAST(unnest(generate_series(1, CAST(greatest(c1 + c2 + c3 + c4, TOTAL_MEMBERS) AS BIGINT)))
+         AS INTEGER) AS position
+  FROM counted WHERE TOTAL_MEMBERS > 0
+  UNION ALL
+  SELECT *, 1 AS position FROM counted WHERE TOTAL_MEMBERS = 0),
+persons AS (
+  SELECT *,
+    CASE WHEN TOTAL_MEMBERS > 0 THEN
+      CASE WHEN position <= c1 THEN 1 WHEN position <= c1 + c2 THEN 2
+           WHEN position <= c1 + c2 + c3 THEN 3 WHEN position <= c1 + c2 + c3 + c4 THEN 4 END END AS category,
+    coalesce({_SQL_SYNTHETIC_EA}, '') AS prefix
+  FROM expanded),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY HOUSE_ID, position) AS k FROM persons),
+taken AS (
+  SELECT DISTINCT p.prefix, CAST(substr(m.IDEN, length(p.prefix) + 1) AS BIGINT) AS t
+  FROM (SELECT DISTINCT prefix FROM ranked) p JOIN master_record m
+    ON starts_with(m.IDEN, p.prefix) AND length(m.IDEN) = length(p.prefix) + 8
+   AND regexp_full_match(substr(m.IDEN, length(p.prefix) + 1), '[0-9]{{8}}')),
+gaps AS (
+  SELECT prefix, t - row_number() OVER (PARTITION BY prefix ORDER BY t) AS g FROM taken WHERE t > 0),
+numbered AS (
+  SELECT r.*, r.prefix || lpad(CAST(r.k + (SELECT count(*) FROM gaps WHERE gaps.prefix = r.prefix AND gaps.g < r.k)
+         AS VARCHAR), 8, '0') AS IDEN
+  FROM ranked r)"""
+
+
+REGISTER_REGIONS_SQL = f"SELECT HOUSE_ID, {_sql_region()} AS RegCode FROM house_register"
+
+REGISTER_BUILDING_TYPES_SQL = f"""
+SELECT HOUSE_ID, {_sql_code_map('HTYPE_CODE', REGISTER_BUILDING_TYPE)} AS BuildingType,
+       {_sql_code_map('HTYPE_CODE', REGISTER_BUILDING_LABEL)} AS BuildingName
+FROM house_register WHERE {_SQL_DWELLING}"""
+
+REGISTER_AREA_CLASS_SQL = f"""
+SELECT HOUSE_ID, {_sql_area()} AS AreaCode, {_sql_area(label=True)} AS AreaName FROM house_register"""
+
+REGISTER_OCCUPANCY_SQL = f"""
+SELECT HOUSE_ID, CASE WHEN TOTAL_MEMBERS > 0 THEN '{OCCUPIED}'
+                      WHEN TOTAL_MEMBERS IS NULL OR TOTAL_MEMBERS = 0 THEN '{VACANT}' END AS HouseholdEnumeration
+FROM house_register"""
+
+SYNTHESIZE_AREA_CODE_SQL = f"SELECT HOUSE_ID, {_SQL_SYNTHETIC_EA} AS EA_Code_15 FROM house_register"
+
+REGISTER_LOCAL_CODES_SQL = f"""
+SELECT HOUSE_ID, lpad(CAST(CC_CODE AS VARCHAR), 2, '0') AS ProvCode, {_sql_last2('AA_CODE')} AS DistCode,
+       {_sql_last2('TT_CODE')} AS SubDistCode, {_sql_last2('MM')} AS VilCode
+FROM house_register"""
+
+REGISTER_COUNT_CONFLICTS_SQL = f"""
+SELECT CC_CODE, count(*) AS rows, count(*) FILTER (WHERE TOTAL_MEMBERS IS NULL) AS null_total,
+       count(*) FILTER (WHERE TOTAL_MEMBERS < 0) AS negative_total,
+       count(*) FILTER (WHERE TOTAL_MEMBERS < {' + '.join(f'coalesce({c}, 0)' for c in REGISTER_COUNT_COLUMNS)})
+         AS over,
+       count(*) FILTER (WHERE TOTAL_MEMBERS > {' + '.join(f'coalesce({c}, 0)' for c in REGISTER_COUNT_COLUMNS)})
+         AS under
+FROM house_register GROUP BY CC_CODE"""
+
+_SQL_SEX = "CASE WHEN category IN (1, 3) THEN '1' WHEN category IN (2, 4) THEN '2' END"
+_SQL_NATIONALITY = "CASE WHEN category IN (1, 2) THEN '764' WHEN category IN (3, 4) THEN '996' END"
+
+EXPAND_REGISTER_COUNTS_SQL = """
+WITH counted AS (
+  SELECT HOUSE_ID, TOTAL_MEMBERS, """ + ", ".join(
+    f"greatest(coalesce({c}, 0), 0) AS c{i + 1}" for i, c in enumerate(REGISTER_COUNT_COLUMNS)) + f"""
+  FROM house_register),
+expanded AS (
+  SELECT *, CAST(unnest(generate_series(1, CAST(greatest(c1 + c2 + c3 + c4, TOTAL_MEMBERS) AS BIGINT)))
+         AS INTEGER) AS position
+  FROM counted WHERE TOTAL_MEMBERS > 0
+  UNION ALL
+  SELECT *, 1 AS position FROM counted WHERE TOTAL_MEMBERS = 0),
+persons AS (
+  SELECT *, CASE WHEN TOTAL_MEMBERS > 0 THEN
+      CASE WHEN position <= c1 THEN 1 WHEN position <= c1 + c2 THEN 2
+           WHEN position <= c1 + c2 + c3 THEN 3 WHEN position <= c1 + c2 + c3 + c4 THEN 4 END END AS category
+  FROM expanded)
+SELECT HOUSE_ID, position, {_SQL_SEX} AS Sex, {_SQL_NATIONALITY} AS NationalityNumeric,
+       CASE WHEN TOTAL_MEMBERS > 0 THEN '1' END AS Residing
+FROM persons"""
+
+REGISTER_NEW_ADDRESSES_SQL = f"""
+WITH {_new_person_rows_sql()}
+SELECT HOUSE_ID, k_prov AS ProvCode, k_dist AS DistCode, k_sub AS SubDistCode, k_vil AS VilCode,
+       k_house AS HouseNumber
+FROM new_dwellings"""
+
+SEQUENTIAL_REGISTER_IDS_SQL = f"""
+WITH {_new_person_rows_sql()}
+SELECT HOUSE_ID, position, IDEN FROM numbered"""
+
+TOP_UP_FROM_REGISTER_SQL = f"""
+WITH {_new_person_rows_sql()}
+SELECT IDEN, k_prov AS ProvCode, k_dist AS DistCode, k_sub AS SubDistCode, k_vil AS VilCode,
+       substr(k_house, 1, {MASTER_WIDTHS['HouseNumber']}) AS HouseNumber, {_SQL_SEX} AS Sex,
+       {_SQL_NATIONALITY} AS NationalityNumeric, CASE WHEN TOTAL_MEMBERS > 0 THEN '1' END AS Residing,
+       {_sql_code_map('HTYPE_CODE', REGISTER_BUILDING_TYPE)} AS BuildingType, '{SOURCE_REGISTER}' AS DataSources
+FROM numbered"""
