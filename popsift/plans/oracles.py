@@ -6,7 +6,7 @@ DuckDB and compare its rows with the Spark job's rows.
 
 from __future__ import annotations
 
-from popsift.plans import dedup, master, register
+from popsift.plans import dedup, demographics, master, register, survey
 
 ORACLE_SQL: dict[str, str] = {
     "active_buildings": master.ACTIVE_BUILDINGS_SQL,
@@ -51,4 +51,11 @@ ORACLE_SQL: dict[str, str] = {
     "register_new_addresses": register.REGISTER_NEW_ADDRESSES_SQL,
     "sequential_register_ids": register.SEQUENTIAL_REGISTER_IDS_SQL,
     "top_up_from_register": register.TOP_UP_FROM_REGISTER_SQL,
+    "normalize_survey_codes": survey.NORMALIZE_SURVEY_CODES_SQL,
+    "survey_new_households": survey.SURVEY_NEW_HOUSEHOLDS_SQL,
+    "survey_load_summary": survey.SURVEY_LOAD_SUMMARY_SQL,
+    "impute_birth_fields": demographics.IMPUTE_BIRTH_FIELDS_SQL,
+    "format_birth_fields": demographics.FORMAT_BIRTH_FIELDS_SQL,
+    "birth_rule_counts": demographics.BIRTH_RULE_COUNTS_SQL,
+    "repair_demographics": demographics.REPAIR_DEMOGRAPHICS_SQL,
 }

@@ -63,3 +63,10 @@ def parse_time(expr: str) -> str:
     s = strip(expr)
     return (f"coalesce(try_strptime({s}, '%Y-%m-%d %H:%M:%S.%g'), try_strptime({s}, '%Y-%m-%d %H:%M:%S'), "
             f"try_strptime({s}, '%d/%m/%Y %H:%M'))")
+
+
+def parsed_age(expr: str) -> str:
+    """A number rounded half-to-even to a whole number; null when not a number."""
+    s = strip(expr)
+    return (f"(CASE WHEN regexp_matches({s}, '{NUMBER_RE}') AND abs(CAST({s} AS DOUBLE)) < 9e18 "
+            f"THEN CAST(round_even(CAST({s} AS DOUBLE), 0) AS BIGINT) END)")
