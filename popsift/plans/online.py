@@ -116,3 +116,15 @@ def online_field_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_stored").isNotNull()).alias("matched_stored"),
         F.count_if(F.col("_plain").isNotNull()).alias("matched_decrypted"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+def _reconcile_sql() -> str:
+    match = " AND ".join(f"coalesce(m.{c}, '') = coalesce(o.{c}, '')" for c in ONLINE_PERSON_KEY)
+    return f"""
+SELECT o.IDEN, o.ProvCode, o.FirstName, o.LastName FROM online_response o
+WHERE NOT EXISTS (SELECT 1 FROM master_record m WHERE {match})"""
+
+
+RECONCILE_ONLINE_SQL = _reconcile_sql()

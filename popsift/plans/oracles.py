@@ -6,7 +6,7 @@ DuckDB and compare its rows with the Spark job's rows.
 
 from __future__ import annotations
 
-from popsift.plans import dedup, demographics, master, register, survey
+from popsift.plans import dedup, demographics, master, online, register, reports, survey
 
 ORACLE_SQL: dict[str, str] = {
     "active_buildings": master.ACTIVE_BUILDINGS_SQL,
@@ -58,4 +58,6 @@ ORACLE_SQL: dict[str, str] = {
     "format_birth_fields": demographics.FORMAT_BIRTH_FIELDS_SQL,
     "birth_rule_counts": demographics.BIRTH_RULE_COUNTS_SQL,
     "repair_demographics": demographics.REPAIR_DEMOGRAPHICS_SQL,
+    "reconcile_online": online.RECONCILE_ONLINE_SQL,
+    "source_coverage": reports.SOURCE_COVERAGE_SQL,
 }

@@ -97,3 +97,27 @@ def duplicate_address_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = labels.groupBy("ProvCode", "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["ProvCode", "label"], "inner").select(
         "ProvCode", "Household_No", F.col("label").alias("cluster_id"), "size")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+
+def _source_coverage_sql() -> str:
+    from popsift.plans.online import RECONCILE_ONLINE_SQL
+    from popsift.plans.register import _new_person_rows_sql
+    from popsift.plans.survey import _survey_households_sql
+    return f"""
+WITH {_new_person_rows_sql()}, {_survey_households_sql()},
+by_source AS (
+  SELECT ProvCode, 'master' AS source FROM master_record
+  UNION ALL SELECT ProvCode, 'online_new' FROM ({RECONCILE_ONLINE_SQL})
+  UNION ALL SELECT k_prov, 'register_new' FROM numbered
+  UNION ALL SELECT ProvCode, 'survey_new' FROM admitted)
+SELECT ProvCode,
+  count(*) FILTER (WHERE source = 'master') AS master,
+  count(*) FILTER (WHERE source = 'online_new') AS online_new,
+  count(*) FILTER (WHERE source = 'register_new') AS register_new,
+  count(*) FILTER (WHERE source = 'survey_new') AS survey_new
+FROM by_source GROUP BY ProvCode"""
+
+
+SOURCE_COVERAGE_SQL = _source_coverage_sql()
