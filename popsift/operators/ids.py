@@ -59,6 +59,32 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
             .drop("_pid", "_mono", "_first", "_offset"))
 
 
+def group_numbers(df: DataFrame, group: Sequence[str], name: str = "number") -> DataFrame:
+    """Adds a 0-based number unique within each group, in no particular order.
+
+    No global sort and no checkpoint: each partition is sorted locally by
+    group, so a group's rows form one block per partition; per-(partition,
+    group) counts give each block its offset within the group. Which
+    partition a row belongs to is fixed by the scans and hash shuffles
+    upstream, and a block's place in its partition by the rows before it,
+    so a recomputed partition may hand its block's numbers out in another
+    order but never reuses a number. A large group is numbered by all the
+    tasks that hold it.
+    """
+    local = df.sortWithinPartitions(*[F.col(g).asc_nulls_last() for g in group])
+    tagged = local.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = offsets.select("_pid", "_first", "_offset", *[F.col(g).alias("_g_" + g) for g in group])
+    cond = tagged["_pid"] == offsets["_pid"]
+    for g in group:
+        cond = cond & tagged[g].eqNullSafe(offsets["_g_" + g])
+    joined = tagged.join(offsets, cond, "inner").drop(offsets["_pid"]).drop(*["_g_" + g for g in group])
+    return (joined.withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first"))
+            .drop("_pid", "_mono", "_first", "_offset"))
+
+
 def scramble(n: Column, digits: int, multiplier: int = SCRAMBLE_MULTIPLIER,
              offset: int = SCRAMBLE_OFFSET) -> Column:
     """A d-digit text permutation of 0 <= n < 10^d (exact decimal arithmetic)."""
@@ -79,18 +105,23 @@ def unscramble(text: Column, digits: int, multiplier: int = SCRAMBLE_MULTIPLIER,
     return F.pmod(shifted * F.lit(inverse).cast(dec), F.lit(modulus).cast(dec)).cast("long")
 
 
-def assign_scrambled_ids(df: DataFrame, prefix: str | Column, order: Sequence[str | Column],
+def assign_scrambled_ids(df: DataFrame, prefix: str | Column, order: Sequence[str | Column] | None,
                          digits: int = 8, name: str = "IDEN") -> DataFrame:
     """Identifier = prefix ('' if null) + ``digits`` scrambled digits, unique per prefix.
 
-    Rows are numbered 0..n-1 per prefix in ``order``; the number is permuted
-    over the d-digit space, so ids are distinct, look unordered and are the same
-    on a rerun over the same input. The job fails when a prefix has more rows
-    than suffixes.
+    Rows are numbered 0..n-1 per prefix and the number is permuted over the
+    d-digit space, so ids are distinct and look unordered. With ``order`` the
+    numbering follows it, and a rerun over the same input gives the same ids;
+    with ``order=None`` rows are numbered without a global sort
+    (:func:`group_numbers`), which is cheaper when only uniqueness matters.
+    The job fails when a prefix has more rows than suffixes.
     """
     prefix_col = F.coalesce(F.col(prefix) if isinstance(prefix, str) else prefix, F.lit(""))
     with_prefix = df.withColumn("_prefix", prefix_col)
-    numbered = positions(with_prefix, ["_prefix"], order, name="_n")
+    if order is None:
+        numbered = group_numbers(with_prefix, ["_prefix"], name="_n").withColumn("_n", F.col("_n") + 1)
+    else:
+        numbered = positions(with_prefix, ["_prefix"], order, name="_n")
     capacity = 10 ** digits
     n = F.col("_n") - 1
     guarded = F.when(n < capacity, n).otherwise(

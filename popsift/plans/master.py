@@ -55,9 +55,14 @@ def repaired_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> Dat
     return rows.withColumn("DataSources", fo.tag_source("Household_CrtdByName"))
 
 
-def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> DataFrame:
-    """Approved-area rows with repaired geography, lineage and ids, in master layout."""
-    rows = assign_scrambled_ids(repaired_rows(flat, control, labels), "EA_Code_15", ID_ORDER)
+def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame, id_order: list | None = None) -> DataFrame:
+    """Approved-area rows with repaired geography, lineage and ids, in master layout.
+
+    Ids only need to be unique within their area, so by default rows are
+    numbered without a global sort; ``id_order`` (for example ``ID_ORDER``)
+    numbers them in that order instead, so reruns give the same ids.
+    """
+    rows = assign_scrambled_ids(repaired_rows(flat, control, labels), "EA_Code_15", id_order)
     return rows.select(*MASTER_COLUMNS)
 
 

@@ -142,3 +142,18 @@ def test_unit_rows_have_one_row_per_household_or_childless_building(spark, small
     units = join_households(static["census_building"], static["census_household"])
     keys = units.select("Building_No", "Household_No")
     assert keys.distinct().count() == units.count()
+
+
+def test_master_ids_are_unique_and_well_formed(spark, odd_dir):
+    built = master_jobs.build_master_record(spark, odd_dir).select("IDEN", "EA_Code_15").cache()
+    assert built.select("IDEN").distinct().count() == built.count()
+    suffix_ok = built.IDEN.substr(16, 9).rlike("^[0-9]{8}$")
+    bad = built.where(~built.IDEN.startswith(built.EA_Code_15) | ~suffix_ok)
+    assert bad.count() == 0
+
+
+def test_assigned_master_ids_are_stable_across_runs(spark, odd_dir):
+    first = master_jobs.assign_master_ids(spark, odd_dir)
+    again = master_jobs.assign_master_ids(spark, odd_dir)
+    assert first.select("IDEN").distinct().count() == first.count()
+    assert first.exceptAll(again).count() == 0
