@@ -134,6 +134,10 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[str],
         fields.append(T.StructField(partition, T.StringType(), True))
     raw = (spark.read.schema(T.StructType(fields)).option("header", True)
            .option("encoding", "UTF-8").option("escape", '"').csv(path))
-    unwrapped = raw.withColumns({c: F.regexp_extract(F.col(c), r'^="(.*)"$', 1) for c in text_columns})
+    # Inside the ="..." wrapper a quote is doubled, as in a spreadsheet formula.
+    unwrapped = raw.withColumns({c: F.when(F.col(c).rlike(r'^="(.*)"$'),
+                                           F.replace(F.regexp_extract(F.col(c), r'^="(.*)"$', 1),
+                                                     F.lit('""'), F.lit('"')))
+                                 .otherwise(F.col(c)) for c in text_columns})
     return unwrapped.select(*columns)
 
