@@ -99,3 +99,14 @@ def test_duplicate_clusters_match_brute_force(spark, odd_dir):
     got = {(r["ProvCode"], r["Household_No"]): (r["cluster_id"], r["size"])
            for r in reports.duplicate_address_clusters(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_cipher_key_material_stays_out_of_plans(spark, small_dir):
+    job = online.decrypt_names(spark, small_dir)
+    key, iv = online.name_key_material(spark)
+    plan = job._jdf.queryExecution().toString()
+    explained = spark.sparkContext._jvm.PythonSQLUtils.explainString(job._jdf.queryExecution(), "formatted")
+    for text in (plan, explained):
+        for material in (key, iv):
+            for secret in (material.decode("ascii"), material.hex(), material.hex().upper()):
+                assert secret not in text
