@@ -420,3 +420,13 @@ def _late_sql() -> str:
 
 PARSE_RESPONSE_TIMES_SQL = _response_times_sql()
 ONLINE_LATE_RESPONSES_SQL = _late_sql()
+
+
+def _publish_sql() -> str:
+    return f"""WITH {_dedup_sql('master_record', False)}
+SELECT coalesce(k.IDEN, '') AS IDEN, coalesce(k.ProvCode, '') AS ProvCode, coalesce(k.Household_No, '') AS Household_No,
+       coalesce(k.bt, '') AS BuildingType, coalesce(k.res, '') AS Residing, coalesce(m.FirstName, '') AS FirstName
+FROM kept k JOIN master_record m ON m.IDEN = k.IDEN WHERE k.is_kept"""
+
+
+PUBLISH_SURVIVORS_SQL = _publish_sql()

@@ -60,4 +60,5 @@ ORACLE_SQL: dict[str, str] = {
     "repair_demographics": demographics.REPAIR_DEMOGRAPHICS_SQL,
     "reconcile_online": online.RECONCILE_ONLINE_SQL,
     "source_coverage": reports.SOURCE_COVERAGE_SQL,
+    "publish_survivors": dedup.PUBLISH_SURVIVORS_SQL,
 }
