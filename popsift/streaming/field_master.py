@@ -2,18 +2,18 @@
 
 Buildings, households, area control and province labels are static. They are
 joined, filtered to approved areas and repaired once into *unit* rows (one per
-household, or per building without households), written partitioned by
-province. Every micro-batch of person rows is filtered to active rows and
-joined to the units by (province, building, household); the province key lets
-Spark prune the unit scan to the provinces present in the batch.
+household, or per building without households) and written as a table. Every
+micro-batch of person rows is filtered to active rows and joined to the units
+by (building, household); only the columns the master needs are read.
 
 Identifiers are the area code plus eight scrambled digits, as in the batch
 build. Numbers are handed out per area from a counter table that each batch
 snapshots (``counters/batch_id=n`` holds the counts after batch ``n``), so a
-replayed batch numbers its rows exactly as before. Units still without
-persons appear in the master view as placeholder rows numbered after all
-person rows of their area; a unit stops being a placeholder when its first
-person arrives, whichever batch or province that person comes in.
+replayed batch draws from the same range of numbers and, since it replaces
+its whole folder, never leaves an id twice. Units still without persons
+appear in the master view as placeholder rows numbered after all person rows
+of their area; a unit stops being a placeholder when its first person
+arrives, whichever batch or province that person comes in.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from popsift.functions.text import is_empty
 from popsift.operators import field as fo
-from popsift.operators.ids import positions, scramble
-from popsift.plans.master import ID_ORDER, repaired_rows
+from popsift.operators.ids import group_numbers, scramble
+from popsift.plans.master import repaired_rows
 from popsift.schema import MASTER_RECORD, TABLES
 from popsift.streaming import batches as bt
 
@@ -52,7 +52,7 @@ def prepare_units(spark: SparkSession, static: dict[str, DataFrame], store: str)
     if not bt.path_exists(spark, path + "/_SUCCESS"):
         units = unit_rows(static["census_building"], static["census_household"],
                           static["ea_control"], static["prov_labels"])
-        units.write.mode("overwrite").partitionBy("ProvCode").parquet(path)
+        units.write.mode("overwrite").parquet(path)
     return raw.columns
 
 
@@ -62,11 +62,11 @@ def in_master_layout(df: DataFrame) -> DataFrame:
                        for f in MASTER_RECORD.fields])
 
 
-def _numbered(rows: DataFrame, used: DataFrame, order: list) -> DataFrame:
-    """IDEN = area code + scrambled (numbers already used in the area + position)."""
+def _numbered(rows: DataFrame, used: DataFrame) -> DataFrame:
+    """IDEN = area code + scrambled (numbers already used in the area + a number unique in the area)."""
     keyed = rows.withColumn("_prefix", F.coalesce(F.col("EA_Code_15"), F.lit("")))
-    ranked = positions(keyed, ["_prefix"], order, name="_k")
-    n = F.coalesce(F.col("used"), F.lit(0)) + F.col("_k") - 1
+    ranked = group_numbers(keyed, ["_prefix"], name="_k")
+    n = F.coalesce(F.col("used"), F.lit(0)) + F.col("_k")
     guarded = F.when(n < 10 ** ID_DIGITS, n).otherwise(
         F.raise_error(F.concat(F.lit("identifier space exhausted for prefix "), F.col("_prefix"))))
     return (ranked.join(used, ["_prefix"], "left")
@@ -90,7 +90,7 @@ def process_batch(persons: DataFrame, batch_id: int, store: str, parent_columns:
     rows = rows.persist()
     try:
         used = _counters(spark, store, batch_id)
-        out = in_master_layout(_numbered(rows, used, ID_ORDER))
+        out = in_master_layout(_numbered(rows, used))
         bt.write_batch(out, paths["rows"], batch_id)
         added = (rows.groupBy(F.coalesce(F.col("EA_Code_15"), F.lit("")).alias("_prefix"))
                  .agg(F.count(F.lit(1)).alias("used")))
@@ -130,6 +130,5 @@ def master_view(spark: SparkSession, store: str) -> DataFrame:
     units = spark.read.parquet(paths["units"])
     seen = rows.where(~is_empty("Household_No")).select("Building_No", "Household_No").distinct()
     empty_units = units.join(seen, ["Building_No", "Household_No"], "left_anti")
-    placeholders = in_master_layout(_numbered(empty_units, _counters(spark, store, None),
-                                              ["Building_No", "Household_No"]))
+    placeholders = in_master_layout(_numbered(empty_units, _counters(spark, store, None)))
     return rows.unionByName(placeholders)
