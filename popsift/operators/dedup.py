@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from popsift.functions.text import is_blank, is_empty, normalize_code, parse_integer
 from popsift.presets import BUILDING_CLASSES, DEDUP_KEY, DEFAULT_BUILDING_CLASS, QUESTIONS
+from popsift.session import cut_lineage
 
 # Households per join task when a duplicate group is split across tasks.
 SPLIT_HOUSEHOLDS = 200_000
@@ -266,10 +267,9 @@ def _funnel_large_groups(hh: DataFrame) -> DataFrame:
                  .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
                  .drop("_salts"))
         stays = F.coalesce(keep(F.col("_m")), F.lit(False))
-        hh = (hh.join(stats, [*GROUP, "salt"], "left")
-              .withColumn("dropped_at", F.when(alive & ~stays, F.lit(number)).otherwise(F.col("dropped_at")))
-              .drop("_m")
-              .checkpoint(eager=True))
+        hh = cut_lineage(hh.join(stats, [*GROUP, "salt"], "left")
+                         .withColumn("dropped_at", F.when(alive & ~stays, F.lit(number)).otherwise(F.col("dropped_at")))
+                         .drop("_m"))
     return hh
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popsift.functions.text import is_empty
+from popsift.session import cut_lineage
 
 # An odd multiplier not divisible by 5 is invertible modulo any power of ten,
 # so n -> (a*n + b) mod 10^d permutes the d-digit suffixes.
@@ -46,7 +47,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
     keys = [F.col(g).asc_nulls_last() for g in group] + _order_columns(order)
     ordered = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
-    tagged = tagged.checkpoint(eager=True)
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -20,6 +20,7 @@ from popsift.functions.birth import MAX_PLAUSIBLE_AGE, UNKNOWN_YEAR, parse_age
 from popsift.functions.text import is_blank, is_empty, normalize_code, parse_integer
 from popsift.plans.reports import first_members
 from popsift.presets import ADDRESS_KEY, CENSUS_YEAR, DEDUP_KEY, QUESTIONS
+from popsift.session import cut_lineage
 from popsift.sources.tables import read_table
 
 # --- age ----------------------------------------------------------------------------
@@ -107,7 +108,7 @@ def predict_ages(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def learned_age_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master persons with their stated or predicted age."""
-    features = age_features(read_table(spark, base_dir, "master_record")).checkpoint(eager=True)
+    features = cut_lineage(age_features(read_table(spark, base_dir, "master_record")))
     return predict_ages(fit_age_model(features), features)
 
 
@@ -213,5 +214,5 @@ def learned_duplicate_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidate household pairs with a learned duplicate probability and the rule-based verdict."""
     master = read_table(spark, base_dir, "master_record")
     households = household_summaries(master)
-    features = pair_features(candidate_pairs(households), households).checkpoint(eager=True)
+    features = cut_lineage(pair_features(candidate_pairs(households), households))
     return score_pairs(fit_matcher(features), features)

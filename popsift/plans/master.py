@@ -18,6 +18,7 @@ from popsift.operators import field as fo
 from popsift.operators.ids import assign_scrambled_ids, positions
 from popsift.presets import OUTPUT_ORDER, WINDOW_END
 from popsift.schema import MASTER_RECORD
+from popsift.session import cut_lineage
 from popsift.sources import sinks
 from popsift.sources.tables import read_table
 
@@ -181,10 +182,10 @@ def run_build_master(spark: SparkSession, base_dir: str, target: str, ledger: st
     counts = stage_counts(t, written.select("ProvCode"))
     elapsed = time.monotonic() - started
     rows = counts.withColumn("elapsed_seconds", F.lit(float(elapsed)))
-    rows = rows.checkpoint(eager=True)
+    rows = cut_lineage(rows)
     existing = sinks.read_target(spark, ledger, rows.schema)
     kept = existing.join(rows.select("ProvCode").distinct(), ["ProvCode"], "left_anti")
-    snapshot = kept.unionByName(rows).checkpoint(eager=True)
+    snapshot = cut_lineage(kept.unionByName(rows))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -23,6 +23,7 @@ from popsift.presets import (
     VACANT,
 )
 from popsift.schema import MASTER_RECORD
+from popsift.session import cut_lineage
 from popsift.sources.tables import read_table
 
 ADDRESS = ["ProvCode", "DistCode", "SubDistCode", "VilCode", "HouseNumber"]
@@ -277,7 +278,7 @@ def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str) ->
     current = master.unionByName(existing)
     fresh = register.join(applied, ["HOUSE_ID"], "left_anti")
     persons = with_register_ids(register_persons(fresh, current), current)
-    staged = persons.checkpoint(eager=True)
+    staged = cut_lineage(persons)
     to_master_layout(staged).write.mode("append").partitionBy("ProvCode").parquet(target)
     staged.select("HOUSE_ID").distinct().write.mode("append").parquet(applied_path)
     return to_master_layout(staged)

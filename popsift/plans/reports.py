@@ -10,6 +10,7 @@ from popsift.plans import online as online_jobs
 from popsift.plans import register as register_jobs
 from popsift.plans import survey as survey_jobs
 from popsift.presets import ADDRESS_KEY
+from popsift.session import cut_lineage
 from popsift.sources.tables import read_table
 
 # Label-propagation rounds allowed: a cluster whose households are at most d
@@ -71,7 +72,7 @@ def connected_households(households: DataFrame, links: DataFrame, max_rounds: in
     map-side), and the labels are checkpointed every round to cut lineage.
     """
     labels = households.select("ProvCode", "Household_No", F.col("Household_No").alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = cut_lineage(labels)
     for _ in range(max_rounds):
         node_labels = (links.join(labels, ["ProvCode", "Household_No"], "inner")
                        .groupBy("ProvCode", "node").agg(F.min("label").alias("node_label")))
@@ -81,7 +82,7 @@ def connected_households(households: DataFrame, links: DataFrame, max_rounds: in
                    .select("ProvCode", "Household_No",
                            F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
                            (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
+        updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

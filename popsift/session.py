@@ -53,6 +53,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def cut_lineage(df):
+    """Checkpoint ``df`` eagerly into the work folder and return the checkpointed frame.
+
+    The rows are written to the shared checkpoint folder (``spark.checkpoint.dir``),
+    so later stages read them back instead of recomputing them, and a lost
+    executor does not force the plan above to run again.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from popsift.session import cut_lineage
+
 BOM = "﻿"
 
 
@@ -53,7 +55,7 @@ def append_if_absent(df: DataFrame, path: str, partition: str = "ProvCode") -> D
     new_rows = rows_for_new_provinces(df, target, partition)
     # Materialise the selection before writing: the target is both read (for
     # the guard) and written by this job.
-    staged = new_rows.checkpoint(eager=True)
+    staged = cut_lineage(new_rows)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -70,7 +72,7 @@ def publish_to_targets(df: DataFrame, paths: Sequence[str], partition: str = "Pr
     provinces it lacks; there is no atomicity across targets, but each target
     is restartable on its own.
     """
-    once = df.checkpoint(eager=True)
+    once = cut_lineage(df)
     return {path: append_if_absent(once, path, partition) for path in paths}
 
 
