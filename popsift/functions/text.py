@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,10 +23,22 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
+def blank_pattern(tokens: Sequence[str] = BLANK_TOKENS) -> str:
+    """Anchored pattern for text that, stripped of white space, is one of ``tokens``."""
+    words = "|".join(re.escape(t) for t in tokens if t)
+    core = f"(?:{words})" if words else ""
+    if "" in tokens and words:
+        core += "?"
+    return rf"(?U)^\s*{core}\s*$"
+
+
 def is_blank(c: str | Column, tokens: Sequence[str] = BLANK_TOKENS) -> Column:
-    """True when null or when the stripped text is one of the placeholder tokens; never null."""
+    """True when null or when the stripped text is one of the placeholder tokens; never null.
+
+    One anchored match per value, without building the stripped string.
+    """
     c = col_of(c)
-    return c.isNull() | strip_ws(c).isin(list(tokens))
+    return c.isNull() | c.rlike(blank_pattern(tokens))
 
 
 def is_empty(c: str | Column) -> Column:
