@@ -138,6 +138,27 @@ def losing_households(candidates: DataFrame, survivors: DataFrame) -> DataFrame:
     return candidates.select(*HOUSEHOLD).join(winners, HOUSEHOLD, "left_anti")
 
 
+def replacements(candidates: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Each losing household with the survivor that replaced it.
+
+    Every loser is joined to the one survivor row of its group, so the output
+    grows with the number of losers, never with pairs within a group. Groups
+    are matched on their key as JSON text with nulls kept, which compares
+    keys exactly and treats a null part as equal to a null part, as the
+    grouping did.
+    """
+    def group_text(df: DataFrame) -> Column:
+        return F.to_json(F.col("key"), {"ignoreNullFields": "false"})
+
+    winners = survivors.select("ProvCode", "building_class", group_text(survivors).alias("_group"),
+                               F.col("hh_real").alias("winner_real"), F.col("hh_id").alias("winner_id"),
+                               "winner_iden", "households")
+    members = candidates.select(*HOUSEHOLD, "member_iden", group_text(candidates).alias("_group"))
+    joined = members.join(winners, ["ProvCode", "building_class", "_group"], "inner")
+    lost = ~((F.col("hh_real") == F.col("winner_real")) & (F.col("hh_id") == F.col("winner_id")))
+    return joined.where(lost).drop("_group")
+
+
 def mark_kept(rows: DataFrame, losers: DataFrame) -> DataFrame:
     """Adds ``kept``: false only for residing rows of losing households."""
     flagged = losers.withColumn("_lost", F.lit(True))

@@ -99,6 +99,24 @@ def survivor_choice(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("ProvCode", "building_class", "winner_iden", "households"))
 
 
+def dedup_replacements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail of household deduplication: each removed household and its survivor.
+
+    One row per competing household that lost, with its first member's IDEN,
+    the surviving household's id and first member's IDEN, and the size of the
+    duplicate group. Surrogate households (blank ``Household_No``) show a null id.
+    """
+    result = dd.deduplicate(master(spark, base_dir))
+    out = dd.replacements(result["candidates"], result["survivors"])
+    return out.select(
+        "ProvCode", "building_class",
+        F.when(F.col("hh_real"), F.col("hh_id")).alias("Household_No"),
+        F.col("member_iden").alias("removed_iden"),
+        F.when(F.col("winner_real"), F.col("winner_id")).alias("survivor_Household_No"),
+        F.col("winner_iden").alias("survivor_iden"),
+        F.col("households").alias("group_households"))
+
+
 def surplus_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Competing households, distinct keys and surplus records per province and class."""
     return dd.surplus_duplicates(dd.deduplicate(master(spark, base_dir))["candidates"])
