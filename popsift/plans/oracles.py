@@ -61,4 +61,5 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_online": online.RECONCILE_ONLINE_SQL,
     "source_coverage": reports.SOURCE_COVERAGE_SQL,
     "publish_survivors": dedup.PUBLISH_SURVIVORS_SQL,
+    "district_coverage_gap": reports.DISTRICT_COVERAGE_GAP_SQL,
 }

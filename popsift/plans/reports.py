@@ -122,3 +122,52 @@ FROM by_source GROUP BY ProvCode"""
 
 
 SOURCE_COVERAGE_SQL = _source_coverage_sql()
+
+
+def district_coverage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per district: persons the house register records against residing master persons.
+
+    Register persons are the positive head counts of distinct dwellings
+    (copies of a dwelling count once); master persons are rows with
+    ``Residing`` '1'. Districts known to only one side show 0 for the other.
+    ``coverage`` is master over register persons, null when the register
+    has none. Both sides are aggregated before the join, so the join sees one
+    row per district.
+    """
+    from popsift.functions.text import last_digits, normalize_code
+    register = read_table(spark, base_dir, "house_register").dropDuplicates(["HOUSE_ID"])
+    registered = (register.groupBy(F.lpad(F.col("CC_CODE").cast("string"), 2, "0").alias("ProvCode"),
+                                   last_digits("AA_CODE").alias("DistCode"))
+                  .agg(F.sum(F.greatest(F.coalesce(F.col("TOTAL_MEMBERS"), F.lit(0)), F.lit(0)))
+                       .cast("long").alias("register_persons")))
+    master = read_table(spark, base_dir, "master_record")
+    counted = (master.where(normalize_code("Residing", 1) == "1")
+               .groupBy(normalize_code("ProvCode", 2).alias("ProvCode"),
+                        normalize_code("DistCode", 2).alias("DistCode"))
+               .agg(F.count(F.lit(1)).alias("master_persons")))
+    joined = registered.join(counted, ["ProvCode", "DistCode"], "full")
+    reg, mas = F.coalesce("register_persons", F.lit(0)), F.coalesce("master_persons", F.lit(0))
+    return joined.select("ProvCode", "DistCode", reg.alias("register_persons"), mas.alias("master_persons"),
+                         F.when(reg > 0, mas / reg).alias("coverage"))
+
+
+def _district_coverage_sql() -> str:
+    from popsift.plans.sqltext import norm_code
+    return f"""
+WITH dwellings AS (SELECT DISTINCT * FROM house_register),
+registered AS (
+  SELECT lpad(CAST(CC_CODE AS VARCHAR), 2, '0') AS ProvCode,
+         lpad(CAST(abs(AA_CODE) % 100 AS VARCHAR), 2, '0') AS DistCode,
+         sum(greatest(coalesce(TOTAL_MEMBERS, 0), 0)) AS register_persons
+  FROM dwellings GROUP BY 1, 2),
+counted AS (
+  SELECT {norm_code('ProvCode', 2)} AS ProvCode, {norm_code('DistCode', 2)} AS DistCode, count(*) AS master_persons
+  FROM master_record WHERE {norm_code('Residing', 1)} = '1' GROUP BY 1, 2)
+SELECT coalesce(r.ProvCode, c.ProvCode) AS ProvCode, coalesce(r.DistCode, c.DistCode) AS DistCode,
+       coalesce(r.register_persons, 0) AS register_persons, coalesce(c.master_persons, 0) AS master_persons,
+       CASE WHEN coalesce(r.register_persons, 0) > 0
+            THEN coalesce(c.master_persons, 0) / r.register_persons END AS coverage
+FROM registered r FULL OUTER JOIN counted c ON r.ProvCode = c.ProvCode AND r.DistCode = c.DistCode"""
+
+
+DISTRICT_COVERAGE_GAP_SQL = _district_coverage_sql()
