@@ -202,7 +202,7 @@ def fit_matcher(features: DataFrame, **params) -> PipelineModel:
 
 
 def score_pairs(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Each candidate pair with the model's duplicate probability and the rule-based verdict."""
+    """Each candidate pair with the model's duplicate probability and the rule-based decision."""
     scored = model.transform(features)
     return scored.select(
         "ProvCode", "household_a", "household_b",
@@ -211,7 +211,7 @@ def score_pairs(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def learned_duplicate_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Candidate household pairs with a learned duplicate probability and the rule-based verdict."""
+    """Candidate household pairs with a learned duplicate probability and the rule-based decision."""
     master = read_table(spark, base_dir, "master_record")
     households = household_summaries(master)
     features = cut_lineage(pair_features(candidate_pairs(households), households))
