@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.functions.birth import MAX_PLAUSIBLE_AGE, UNKNOWN_YEAR, parse_age
-from popsift.functions.text import is_blank, is_empty, normalize_code, parse_integer
+from popsift.functions.text import is_blank, is_empty, normalize_code, parse_integer, strip_ws
 from popsift.plans.reports import first_members
 from popsift.presets import ADDRESS_KEY, CENSUS_YEAR, DEDUP_KEY, QUESTIONS
 from popsift.session import cut_lineage
@@ -25,7 +25,7 @@ from popsift.sources.tables import read_table
 
 # --- age ----------------------------------------------------------------------------
 
-# Answer codes used as categories (normalised to two digits where numeric).
+# Answer codes used as categories (trimmed; each distinct text is its own category).
 AGE_CATEGORIES = ("Relationship", "Sex", "EducationalAttainment", "EmploymentStatus", "NationalityNumeric",
                   "MigrationCharecteristics", "DurationOfResidence", "Gender")
 AGE_NUMERIC = ("household_size", "others_mean_age", "others_known", "head_age", "year_age", "year_known")
@@ -60,7 +60,7 @@ def age_features(master: DataFrame) -> DataFrame:
     rows = persons.select(
         "IDEN", "ProvCode", "Age_01", F.col("ProvCode").alias("_p"), household.alias("_hh"),
         usable_age().alias("label"), year_age.alias("_year_age"), rel.alias("_rel"),
-        *[F.coalesce(normalize_code(c, 2), F.lit("")).alias(c) for c in AGE_CATEGORIES])
+        *[F.coalesce(strip_ws(c), F.lit("")).alias(c) for c in AGE_CATEGORIES])
     per_household = rows.groupBy("_p", "_hh").agg(
         F.count(F.lit(1)).alias("household_size"),
         F.sum("label").alias("_age_sum"),
