@@ -132,3 +132,23 @@ def test_online_additions_and_survivors_reruns_add_nothing(spark, small_dir):
 def test_table_paths_follow_table_names():
     assert table_path("/data/x/", "census_person") == "/data/x/census_person.parquet"
     assert os.path.basename(table_path("/d", "master_record")) == "master_record.parquet"
+
+
+def test_exported_area_audit_reads_back_as_the_audit(spark, odd_dir):
+    exported = dedup.export_area_audit_csv(spark, odd_dir, _scratch() + "/audit_csv")
+    audit = dedup.dedup_area_audit(spark, odd_dir).select(*exported.columns)
+    assert exported.exceptAll(audit).count() == 0
+    assert audit.exceptAll(exported).count() == 0
+
+
+def test_quarantine_split_keeps_every_loadable_row_once(spark, odd_dir):
+    base = _scratch()
+    master.split_quarantine(spark, odd_dir, base + "/clean", base + "/quarantine")
+    person = read_table(spark, odd_dir, "census_person")
+    clean = spark.read.schema(person.schema).parquet(base + "/clean")
+    quarantined = spark.read.parquet(base + "/quarantine")
+    failing = quarantined.where("reason <> 'repeat'").select("Population_No").distinct()
+    assert clean.join(failing, ["Population_No"], "left_semi").count() == 0
+    assert clean.count() == clean.distinct().count()
+    loadable = person.join(failing, ["Population_No"], "left_anti").distinct()
+    assert clean.count() == loadable.count()
