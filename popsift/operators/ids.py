@@ -63,17 +63,17 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
 def group_numbers(df: DataFrame, group: Sequence[str], name: str = "number") -> DataFrame:
     """Adds a 0-based number unique within each group, in no particular order.
 
-    No global sort and no checkpoint: each partition is sorted locally by
-    group, so a group's rows form one block per partition; per-(partition,
-    group) counts give each block its offset within the group. Which
-    partition a row belongs to is fixed by the scans and hash shuffles
-    upstream, and a block's place in its partition by the rows before it,
-    so a recomputed partition may hand its block's numbers out in another
-    order but never reuses a number. A large group is numbered by all the
-    tasks that hold it.
+    No global sort: each partition is sorted locally by group, so a group's
+    rows form one block per partition, and per-(partition, group) counts give
+    each block its offset within the group. A large group is numbered by all
+    the tasks that hold it. The tagged rows are checkpointed before counting:
+    the counting branch reads fewer columns, so without one materialisation
+    its upstream exchanges could be planned, coalesced or split differently
+    and place rows in other partitions than the numbering branch.
     """
     local = df.sortWithinPartitions(*[F.col(g).asc_nulls_last() for g in group])
     tagged = local.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
