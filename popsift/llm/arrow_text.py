@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 1 << 21
 
-_IS_BLANK = np.zeros(256, bool)
-_IS_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+IS_BLANK = np.zeros(256, bool)
+IS_BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Everything in ASCII but letters and digits: cutting there strips punctuation from words.
+NO_LETTER = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 # A fixed random 64-bit value for every byte, and an odd multiplier with its inverse modulo 2**64.
@@ -87,15 +89,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Cuts texts at ASCII white space; ``lower`` turns A-Z into a-z first."""
+def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = IS_BLANK) -> Words:
+    """Cuts texts at the bytes marked in ``gaps`` (ASCII white space); ``lower`` turns A-Z into a-z first."""
     data, bounds = text_bytes(column)
     if lower:
         data = _LOWER[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     blank = np.ones(len(data) + 2, bool)
-    blank[1:-1] = _IS_BLANK[data]
+    blank[1:-1] = gaps[data]
     inside = ~blank[1:-1]
     start = np.flatnonzero(inside & (blank[:-2] | edge[:-1]))
     end = np.flatnonzero(inside & (blank[2:] | edge[1:])) + 1

@@ -27,3 +27,8 @@ def words_of(text: Column) -> Column:
 def count_words(text: Column) -> Column:
     """Number of words of a text; null counts as none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``most_rows`` rows, else for a merge join."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df.hint("merge")

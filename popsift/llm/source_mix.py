@@ -113,6 +113,7 @@ def mix_sources(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192
     draws = (drawn.withColumn("given", below("high") - below("low")).where("given > 0")
              .withColumn("first", F.sum("given").over(numbered) - F.col("given"))
              .withColumn("blocks", blocks)
+             .repartition(parts, "source_key", "shard")
              .withColumn("number", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("given") - 1)))
              .where(F.col("number") < F.col("blocks") * most)  # the last draws of a source at its limit
              .withColumn("lap", F.floor(F.col("number") / F.col("blocks")))
@@ -126,7 +127,7 @@ def mix_sources(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192
               .select("source_key", "block", "row",
                       (F.greatest(F.col("block") * block_words, F.col("start")) - F.col("start")).alias("from"),
                       (F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size")) - F.col("start")).alias("until")))
-    return packed.drop("source_key"), pieces.join(draws, ["source_key", "block"]).drop("source_key", "block")
+    return packed.drop("source_key"), pieces.join(draws.hint("merge"), ["source_key", "block"]).drop("source_key", "block")
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
