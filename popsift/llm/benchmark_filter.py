@@ -17,7 +17,6 @@ from popsift.llm.documents import read_documents, small_side
 
 RUN = 5  # words
 RADIUS = 23
-NEAR_BYTES = [[v for v in range(256) if (v ^ b).bit_count() <= RADIUS // 8] for b in range(256)]
 LANES = 0x0001000100010001
 
 
@@ -73,10 +72,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
                .withColumn("fingerprint", simhash(F.col("window"))))
 
     places = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    near = F.array(*[F.array(*[F.lit(v) for v in values]) for values in NEAR_BYTES])
+    near = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda v: F.bit_count(v.bitwiseXOR(F.col("own"))) <= RADIUS // 8)
     index = (items.select("item_id", "item_runs", simhash(F.col("runs")).alias("item_fingerprint"))
              .select("*", places.alias("byte"))
-             .withColumn("value", F.explode(F.element_at(near, _byte(F.col("item_fingerprint"), F.col("byte")) + 1))))
+             .withColumn("own", _byte(F.col("item_fingerprint"), F.col("byte")))
+             .withColumn("value", F.explode(near)).drop("own"))
     key = ["doc_id", "text_key", "item_id", "first_word"]
     close = (windows.select("*", places.alias("byte")).withColumn("value", _byte(F.col("fingerprint"), F.col("byte")))
              .join(small_side(index), ["item_id", "byte", "value"])

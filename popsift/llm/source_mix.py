@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popsift.llm.documents import count_words, read_documents
+from popsift.llm.documents import count_words, read_documents, words_of
 from popsift.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
@@ -66,14 +66,14 @@ def _packed(docs: DataFrame, parts: int) -> DataFrame:
     within = F.sum("size").over(Window.partitionBy(*key).orderBy("content", "row")
                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
     return (docs.withColumn("within", within).join(offsets, key)
-            .withColumn("start", F.col("offset") + F.col("within")).drop("part", "offset", "within", "content"))
+            .withColumn("start", F.col("offset") + F.col("within")).drop("part", "offset", "within"))
 
 
 def mix_sources(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192, most: int = 3,
                 weights: tuple[int, ...] = WEIGHTS, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """Draws a mix from all documents; returns ``(documents, spans)``.
 
-    ``documents`` has ``row`` (numbers the input rows), ``doc_id``, ``source``, ``size``
+    ``documents`` has ``row`` (numbers the input rows), ``content`` (a hash of id, source and text), ``doc_id``, ``source``, ``size``
     (words; null text: 0), ``source_size``, ``target`` and ``start``. ``spans`` has, for each
     document and block that the mix takes, ``row``, ``from`` and ``until`` (word positions
     in the document) and ``times``, 1 to ``most``. Draws are functions of ``seed`` and the
@@ -130,6 +130,28 @@ def mix_sources(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192
     return packed.drop("source_key"), pieces.join(draws.hint("merge"), ["source_key", "block"]).drop("source_key", "block")
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The texts of the mix, with the columns of ``docs``; ``options`` are those of ``mix_sources``.
+
+    A document gives a row for each time that some of its words are taken: its text as it is where that
+    is all of it, else the taken words joined by spaces. ``n_chars``, if there, is set anew.
+    """
+    rows, spans = mix_sources(docs, **options)
+    taken = (spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "until", "times"))).alias("spans"))
+             .join(rows.select("row", "content", "size"), "row"))
+    texts = docs.withColumn("content", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["content"])
+    again = (texts.join(taken.hint("merge"), "content")
+             .withColumn("time", F.explode(F.sequence(F.lit(1), F.array_max("spans.times"))))
+             .withColumn("part", F.filter("spans", lambda s: s["times"] >= F.col("time"))))
+    whole = F.aggregate("part", F.lit(0).cast("long"), lambda n, s: n + s["until"] - s["from"]) == F.col("size")
+    words = words_of(F.col("text"))
+    some = F.array_join(F.flatten(F.transform("part", lambda s: F.slice("words", (s["from"] + 1).cast("int"), (s["until"] - s["from"]).cast("int")))), " ")
+    again = again.withColumn("words", F.when(~whole, words)).withColumn("text", F.when(whole, F.col("text")).otherwise(some))
+    if "n_chars" in docs.columns:
+        again = again.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return again.select(*docs.columns)
+
+
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix of the whole document table takes."""
     rows, spans = mix_sources(read_documents(spark, base_dir))
