@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.llm.documents import read_documents, small_side
+from popsift.session import cut_lineage
 
 RUN = 5  # words
 RADIUS = 23
@@ -58,7 +59,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
     five-word runs. Null texts, and texts or items of fewer than five words, match nothing.
     A document shorter than an item is compared as a whole.
     """
-    items = _with_runs(benchmark, "item_id").where(F.col("runs").isNotNull()).withColumn("item_runs", F.size("runs"))
+    items = cut_lineage(_with_runs(benchmark, "item_id").where(F.col("runs").isNotNull())
+                        .withColumns({"item_runs": F.size("runs"), "item_fingerprint": simhash(F.col("runs"))}))
     item_runs = items.select("item_id", "item_runs", F.posexplode("runs").alias("offset", "run"))
     first = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("runs") - F.col("item_runs")))
     windows = (_with_runs(docs, "doc_id", F.xxhash64("text").alias("text_key"))
@@ -73,7 +75,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
 
     places = F.explode(F.sequence(F.lit(0), F.lit(7)))
     near = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda v: F.bit_count(v.bitwiseXOR(F.col("own"))) <= RADIUS // 8)
-    index = (items.select("item_id", "item_runs", simhash(F.col("runs")).alias("item_fingerprint"))
+    index = (items.select("item_id", "item_runs", "item_fingerprint")
              .select("*", places.alias("byte"))
              .withColumn("own", _byte(F.col("item_fingerprint"), F.col("byte")))
              .withColumn("value", F.explode(near)).drop("own"))

@@ -8,7 +8,7 @@ similar to another shares at least 80 % of its shingles with other documents. Eq
 joined as one. Sets with the same smallest shingle hash are first compared with one of them
 only, which connects large groups of near copies without making their pairs. The join
 proper then looks for further links between what is not connected yet: two similar sets
-must share one of the rarest fifth of their shingles.
+must share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -127,24 +127,35 @@ def _links_between_sets(sets: DataFrame) -> DataFrame:
     pieces = F.array(*[_between(low, high) for low, high in zip(edges, edges[1:])])
     fragments = (sets.select("set_key", "size", F.posexplode(pieces).alias("fragment", "part")).where(F.size("part") > 0))
 
-    keyed = sets.select("set_key", "size", F.explode(F.array(*[
+    # The set with the fewest shingles of its own leads: copies that were changed apart are each nearest to their original.
+    own = F.size(F.filter("shingles", lambda s: s < 1 << 57))
+    keyed = sets.select("set_key", "size", own.alias("own"), F.explode(F.array(*[
         F.struct(F.lit(k).alias("round"), _least_hash(k).alias("least")) for k in range(LEADER_ROUNDS)])).alias("mark"))
-    leaders = keyed.groupBy("mark").agg(F.min(F.struct("set_key", "size")).alias("leader"))
+    leaders = keyed.groupBy("mark").agg(F.min(F.struct("own", "set_key", "size")).alias("leader"))
     pairs = (keyed.join(leaders, "mark").where((F.col("set_key") != F.col("leader.set_key")) & _near_sizes(F.col("size"), F.col("leader.size")))
              .select(F.col("set_key").alias("a"), F.col("leader.set_key").alias("b")).distinct())
     links = cut_lineage(_linked(pairs, fragments))
 
+    # Of two similar sets, the smaller one shares at least 8/9 of its shingles (an overlap of 4/9 of both
+    # sizes), the larger one at least 80 %. The first shared shingle comes before the rest, so it lies in
+    # the rarest ninth of the smaller set and in the rarest fifth of the larger one.
     known = connected_components(links)
-    rare = F.slice("shingles", 1, F.col("size") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1)
+    least_shared = F.ceil(F.col("size") * (2 * PERCENT) / (100 + PERCENT))
     postings = cut_lineage(
-        sets.select("set_key", "size", F.explode(rare).alias("shingle"))
+        sets.select("set_key", "size", F.posexplode(F.slice("shingles", 1, F.col("size") - F.ceil(F.col("size") * PERCENT / 100).cast("int") + 1))
+                    .alias("place", "shingle"))
+        .withColumn("as_smaller", F.col("place") <= F.col("size") - least_shared)
         .join(known, F.col("set_key") == F.col("node"), "left")
-        .select("shingle", "set_key", "size", F.coalesce("component", "set_key").alias("component")))
-    groups = postings.select("shingle", "component").distinct()
-    apart = (groups.join(groups.withColumnRenamed("component", "other"), "shingle").where("component < other"))
-    other = postings.select("shingle", F.col("component").alias("other"), F.col("set_key").alias("b"), F.col("size").alias("size_b"))
-    more = (apart.join(postings, ["shingle", "component"]).join(other, ["shingle", "other"])
-            .where(_near_sizes(F.col("size"), F.col("size_b"))).select(F.col("set_key").alias("a"), "b").distinct())
+        .select("shingle", "set_key", "size", "place", "as_smaller", F.coalesce("component", "set_key").alias("component")))
+    smaller = postings.where("as_smaller").drop("as_smaller")
+    larger = postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "place", "component")])
+    apart = (smaller.select("shingle", "component").distinct()
+             .join(larger.select("shingle", "component_b").distinct(), "shingle").where("component != component_b"))
+    most_shared = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))  # with all before it apart
+    more = (apart.join(smaller, ["shingle", "component"]).join(larger, ["shingle", "component_b"])
+            .where((F.col("size") <= F.col("size_b")) & _near_sizes(F.col("size"), F.col("size_b"))
+                   & (most_shared * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size_b"))))
+            .select(F.greatest("set_key", "set_key_b").alias("a"), F.least("set_key", "set_key_b").alias("b")).distinct())
     return links.unionByName(_linked(more, fragments))
 
 
