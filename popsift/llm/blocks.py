@@ -58,8 +58,9 @@ def key_counts(hashes: np.ndarray, counted: np.ndarray | None = None) -> tuple[n
 
 
 def count_keys(blocks: Blocks, hashes_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
-    """Corpus-wide counts of every key of each block: ``block, part, size, totals``.
+    """Corpus-wide counts of every key of each block: ``block, part, size, totals, fresh``.
 
+    ``fresh`` is how many of the keys that count anywhere are credited to this block; its sum is their number.
     ``hashes_of`` gives the hashes of a block's documents, and which of them count (None: all).
     """
     shift = np.uint64(KEY_BITS - (blocks.ranges.bit_length() - 1))
@@ -86,11 +87,12 @@ def count_keys(blocks: Blocks, hashes_of: Callable[[pa.Table], tuple[np.ndarray,
         sums = np.minimum(np.add.reduceat(counts[order].astype(np.uint64), np.flatnonzero(new)), 0xFFFFFFFF).astype(np.uint32)
         totals[order] = sums[np.cumsum(new) - 1]
         ends = np.cumsum([r["size"] for r in rows])
-        return pa.table({"block": table["block"], "part": table["part"], "size": table["size"],
+        fresh = np.bincount(np.searchsorted(ends, order[new][sums > 0], side="right"), minlength=len(rows))
+        return pa.table({"block": table["block"], "part": table["part"], "size": table["size"], "fresh": fresh,
                          "totals": pa.array([pack(totals[e - r["size"]:e]) for r, e in zip(rows, ends)], pa.binary())})
 
     return (blocks.docs.groupBy("block").applyInArrow(announce, "block int, part int, size int, keys binary, counts binary")
-            .groupBy("part").applyInArrow(add_up, "block int, part int, size int, totals binary"))
+            .groupBy("part").applyInArrow(add_up, "block int, part int, size int, fresh long, totals binary"))
 
 
 def totals_of(answers: pa.Table) -> np.ndarray:
