@@ -100,7 +100,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged. Equal texts share their fate, whatever their ids."""
     found = benchmark_passages(docs, benchmark).select(F.col("text_key").alias("found_key")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("found_key"), "left_anti")
+    return (docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("key"))
+            .join(found, F.col("key") == F.col("found_key"), "left_anti").select("doc.*"))
 
 
 def leaked_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,6 +101,12 @@ def totals_of(answers: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint32), *[unpack(r["totals"], r["size"], np.uint32) for r in rows]])
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The value of each hash's key; all must be among ``keys``."""
-    return values[np.searchsorted(keys, hashes >> np.uint64(64 - KEY_BITS))]
+def spread_totals(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The corpus-wide total of each hash of a block, in the order of ``hashes``."""
+    keys = hashes >> np.uint64(64 - KEY_BITS)
+    order = np.argsort(keys)
+    keys = keys[order]
+    totals = np.zeros(len(keys), np.uint32)
+    if len(keys):
+        totals[order] = totals_of(answers)[np.cumsum(np.concatenate([[False], keys[1:] != keys[:-1]]))]
+    return totals

@@ -41,20 +41,22 @@ class FMIndex:
             self.zeros.append(int(n - ones.sum()))
             column = np.concatenate([column[ones == 0], column[ones == 1]])
 
-    def _rank(self, symbol: np.ndarray, position: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Occurrences of each symbol before each position of the transformed text."""
+        # Where each symbol's run starts on the last level.
+        self.start = self._descend(np.arange(256), np.zeros(256, np.int64))
+
+    def _descend(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Follows positions of the transformed text through the levels along the bits of their symbols."""
         for k, (level, zeros) in enumerate(zip(self.levels, self.zeros)):
-            one = (symbol >> (7 - k) & 1).astype(bool)
-            ones, from_start = level.ones(position), level.ones(start)
-            position = np.where(one, zeros + ones, position - ones)
-            start = np.where(one, zeros + from_start, start - from_start)
-        return position - start
+            ones = level.ones(position)
+            position = np.where(symbol >> (7 - k) & 1, zeros + ones, position - ones)
+        return position
 
     def search(self, pattern_at: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Backward search of ``text[p : p + size]`` for every ``p``: the range of suffixes that start with it."""
         low, high = np.zeros(len(pattern_at), np.int64), np.full(len(pattern_at), len(self.order), np.int64)
-        nothing = np.zeros(len(pattern_at), np.int64)
         for k in range(size - 1, -1, -1):
             symbol = text[pattern_at + k]
-            low, high = (self.first[symbol] + self._rank(symbol, edge, nothing) for edge in (low, high))
+            # Occurrences of the symbol before a position are how far it lies behind the run's start.
+            shift = self.first[symbol] - self.start[symbol]
+            low, high = (shift + self._descend(symbol, edge) for edge in (low, high))
         return low, high

@@ -145,8 +145,9 @@ def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None
 
 def select_good(docs: DataFrame, labels: DataFrame, least_chance: float = LEAST_CHANCE) -> DataFrame:
     """The documents whose chance of the top grade is at least ``least_chance``, unchanged."""
-    graded = grade_documents(docs, learn_grades(docs, labels))
-    return graded.where(F.col("good_chance") >= least_chance).select(*docs.columns)
+    names = [name if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)]  # none can clash
+    graded = grade_documents(docs.toDF(*names), learn_grades(docs, labels))
+    return graded.where(F.col("good_chance") >= least_chance).select(*names).toDF(*docs.columns)
 
 
 def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:

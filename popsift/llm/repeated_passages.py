@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.llm.arrow_text import mixed, small_batches, split_words, window_hashes
-from popsift.llm.blocks import count_keys, into_blocks, key_counts, look_up, totals_of
+from popsift.llm.blocks import count_keys, into_blocks, spread_totals
 from popsift.llm.documents import read_documents
 from popsift.llm.fm_index import FMIndex
 
 WINDOW = 20  # words
-GROUP = 8  # words whose hash routes a window
+GROUP = 4  # words whose hash routes a window
 
 
 def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +50,7 @@ def _passages(table: pa.Table, answers: pa.Table) -> pa.Table:
     """Runs of windows that occur more than once and share a route, with the words they cover."""
     hashes, first = _words(table)
     starts = _windows(hashes, first)
-    windows = window_hashes(hashes, WINDOW)[starts]
-    keys, _ = key_counts(windows)
-    starts = starts[look_up(keys, totals_of(answers), windows) > 1] if len(windows) else starts
+    starts = starts[spread_totals(window_hashes(hashes, WINDOW)[starts], answers) > 1]
     groups = window_hashes(hashes, GROUP)
     route = np.full(len(starts), 0xFFFFFFFFFFFFFFFF, np.uint64)
     for k in range(WINDOW - GROUP + 1 if len(starts) else 0):

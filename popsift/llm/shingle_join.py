@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.llm.arrow_text import mixed, small_batches, split_words, window_hashes
-from popsift.llm.blocks import count_keys, into_blocks, key_counts, look_up, totals_of
+from popsift.llm.blocks import count_keys, into_blocks, spread_totals
 from popsift.llm.documents import read_documents
 from popsift.operators.components import connected_components
 from popsift.session import cut_lineage
@@ -77,8 +77,7 @@ def _candidate_sets(docs: DataFrame) -> DataFrame:
         hashes, of = _sets_of(table)
         n = table.num_rows
         sizes = np.bincount(of, minlength=n)
-        keys, _ = key_counts(hashes)
-        documents = look_up(keys, totals_of(answers), hashes) if len(hashes) else np.zeros(0, np.uint32)
+        documents = spread_totals(hashes, answers)
         shared = np.bincount(of, documents > 1, minlength=n)
         able = (sizes > 0) & (100 * shared >= PERCENT * sizes)
         set_key = np.zeros(n, np.uint64)
@@ -186,9 +185,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     keys = near_duplicates(docs).groupBy("component", "doc_key", "doc_id").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc_key", "rows")).alias("first")
     kept = cut_lineage(keys.groupBy("component").agg(first).select("first.doc_key", "first.rows"))
-    found = docs.join(kept, F.xxhash64("doc_id", "text") == F.col("doc_key"))
-    return (found.where("rows = 1").select(*docs.columns)
-            .unionByName(found.where("rows > 1").dropDuplicates(["doc_key"]).select(*docs.columns)))
+    found = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key")).join(kept, F.col("key") == F.col("doc_key"))
+    return (found.where("rows = 1").select("doc.*")
+            .unionByName(found.where("rows > 1").dropDuplicates(["key"]).select("doc.*")))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

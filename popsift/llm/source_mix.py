@@ -139,17 +139,19 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rows, spans = mix_sources(docs, **options)
     taken = (spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from", "until", "times"))).alias("spans"))
              .join(rows.select("row", "content", "size"), "row"))
-    texts = docs.withColumn("content", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["content"])
+    # The columns travel as one, so that their names can't clash.
+    texts = (docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("content"))
+             .dropDuplicates(["content"]))
     again = (texts.join(taken.hint("merge"), "content")
              .withColumn("time", F.explode(F.sequence(F.lit(1), F.array_max("spans.times"))))
              .withColumn("part", F.filter("spans", lambda s: s["times"] >= F.col("time"))))
     whole = F.aggregate("part", F.lit(0).cast("long"), lambda n, s: n + s["until"] - s["from"]) == F.col("size")
-    words = words_of(F.col("text"))
-    some = F.array_join(F.flatten(F.transform("part", lambda s: F.slice("words", (s["from"] + 1).cast("int"), (s["until"] - s["from"]).cast("int")))), " ")
-    again = again.withColumn("words", F.when(~whole, words)).withColumn("text", F.when(whole, F.col("text")).otherwise(some))
-    if "n_chars" in docs.columns:
-        again = again.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return again.select(*docs.columns)
+    some = F.array_join(F.flatten(F.transform("part", lambda s: F.slice(
+        "words", (s["from"] + 1).cast("int"), (s["until"] - s["from"]).cast("int")))), " ")
+    again = (again.withColumn("words", F.when(~whole, words_of(F.col("doc.text"))))
+             .withColumn("taken_text", F.when(whole, F.col("doc.text")).otherwise(some)))
+    anew = {"text": F.col("taken_text"), "n_chars": F.length("taken_text")}
+    return again.select(*[anew.get(f.name, F.col(f"doc.`{f.name}`")).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
