@@ -146,15 +146,19 @@ def _links_between_sets(sets: DataFrame) -> DataFrame:
         .withColumn("as_smaller", F.col("place") <= F.col("size") - least_shared)
         .join(known, F.col("set_key") == F.col("node"), "left")
         .select("shingle", "set_key", "size", "place", "as_smaller", F.coalesce("component", "set_key").alias("component")))
-    smaller = postings.where("as_smaller").drop("as_smaller")
-    larger = postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "place", "component")])
-    apart = (smaller.select("shingle", "component").distinct()
-             .join(larger.select("shingle", "component_b").distinct(), "shingle").where("component != component_b"))
+    # Within a shingle's largest component nothing is left to link, so that is never joined with itself.
+    main = (postings.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+            .where("components > 1").select("shingle", F.col("main.component").alias("main")))
+    postings = cut_lineage(postings.join(main, "shingle").withColumn("in_main", F.col("component") == F.col("main")).drop("main"))
+    smaller = postings.where("as_smaller")
+    larger = postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("set_key", "size", "place", "component", "in_main")])
     most_shared = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))  # with all before it apart
-    more = (apart.join(smaller, ["shingle", "component"]).join(larger, ["shingle", "component_b"])
-            .where((F.col("size") <= F.col("size_b")) & _near_sizes(F.col("size"), F.col("size_b"))
-                   & (most_shared * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size_b"))))
-            .select(F.greatest("set_key", "set_key_b").alias("a"), F.least("set_key", "set_key_b").alias("b")).distinct())
+    apart = ((F.col("component") != F.col("component_b")) & (F.col("size") <= F.col("size_b")) & _near_sizes(F.col("size"), F.col("size_b"))
+             & (most_shared * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size_b"))))
+    found = (smaller.where("not in_main").join(larger, "shingle").where(apart)
+             .unionByName(smaller.where("in_main").join(larger.where("not in_main_b"), "shingle").where(apart)))
+    more = found.select(F.greatest("set_key", "set_key_b").alias("a"), F.least("set_key", "set_key_b").alias("b")).distinct()
     return links.unionByName(_linked(more, fragments))
 
 
