@@ -163,7 +163,7 @@ def mark_kept(rows: DataFrame, losers: DataFrame) -> DataFrame:
     """Adds ``kept``: false only for residing rows of losing households."""
     flagged = losers.withColumn("_lost", F.lit(True))
     out = rows.join(flagged, HOUSEHOLD, "left")
-    lost = F.coalesce(F.col("_lost"), F.lit(False)) & (F.col("Residing") == "1")
+    lost = F.coalesce(F.col("_lost"), F.lit(False)) & F.col("Residing").eqNullSafe("1")
     return out.withColumn("kept", ~lost).drop("_lost")
 
 

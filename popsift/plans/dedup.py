@@ -284,7 +284,7 @@ losers AS (
   ANTI JOIN winners w ON c.ProvCode = w.ProvCode AND c.building_class = w.building_class
                      AND c.hh_real = w.hh_real AND c.hh_id = w.hh_id),
 kept AS (
-  SELECT r.*, NOT (r.res = '1' AND l.hh_id IS NOT NULL) AS is_kept FROM rows1 r
+  SELECT r.*, NOT (r.res IS NOT DISTINCT FROM '1' AND l.hh_id IS NOT NULL) AS is_kept FROM rows1 r
   LEFT JOIN losers l ON r.ProvCode = l.ProvCode AND r.building_class = l.building_class
                     AND r.hh_real = l.hh_real AND r.hh_id = l.hh_id)"""
 

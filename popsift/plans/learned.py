@@ -151,7 +151,12 @@ def candidate_pairs(households: DataFrame) -> DataFrame:
              .where(F.col("Household_No") != F.col("anchor"))
              .select("ProvCode", F.col("anchor").alias("household_a"), F.col("Household_No").alias("household_b")))
         pairs = p if pairs is None else pairs.unionByName(p)
-    return pairs.distinct()
+    # Households with the same duplicate key, nulls equal, are always paired with their anchor.
+    keyed = households.select("ProvCode", "Household_No", F.to_json(F.struct(*DEDUP_KEY), {"ignoreNullFields": "false"}).alias("key"))
+    anchors = keyed.groupBy("ProvCode", "key").agg(F.min("Household_No").alias("anchor"))
+    same_key = (keyed.join(anchors, ["ProvCode", "key"]).where(F.col("Household_No") != F.col("anchor"))
+                .select("ProvCode", F.col("anchor").alias("household_a"), F.col("Household_No").alias("household_b")))
+    return pairs.unionByName(same_key).distinct()
 
 
 def pair_features(pairs: DataFrame, households: DataFrame) -> DataFrame:

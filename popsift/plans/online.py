@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popsift.functions.cipher import decrypt_or_blank, decrypt_text, derive_key_material, redact_key_material
+from popsift.functions.cipher import decrypt_or_blank, decrypt_text, derive_key_material, with_key_material
 from popsift.functions.text import is_empty
 from popsift.presets import ONLINE_PERSON_KEY
 from popsift.sources import sinks
@@ -20,12 +20,15 @@ SAMPLE_NAME_IV_SECRET = "note-iv"
 
 
 def name_key_material(spark: SparkSession) -> tuple[bytes, bytes]:
-    """AES key and IV for the name columns, derived on the driver and redacted from plans."""
+    """AES key and IV for the name columns, derived on the driver."""
     secret = spark.conf.get(NAME_SECRET_SETTING, None) or SAMPLE_NAME_SECRET
     iv_secret = spark.conf.get(NAME_IV_SECRET_SETTING, None) or SAMPLE_NAME_IV_SECRET
-    key, iv = derive_key_material(secret, iv_secret)
-    redact_key_material(spark, key, iv)
-    return key, iv
+    return derive_key_material(secret, iv_secret)
+
+
+def online_with_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Online responses with the name key in columns, see :func:`with_key_material`."""
+    return with_key_material(read_table(spark, base_dir, "online_response"), *name_key_material(spark))
 
 
 def person_key(columns=ONLINE_PERSON_KEY, names: dict[str, Column] | None = None) -> list[Column]:
@@ -62,16 +65,16 @@ def run_reconcile_online(spark: SparkSession, base_dir: str, target: str) -> Dat
     return sinks.append_if_absent(new_persons(online, master), target)
 
 
-def decrypted_names(online: DataFrame, key: bytes, iv: bytes) -> DataFrame:
+def decrypted_names(online: DataFrame) -> DataFrame:
+    """Fills the plain-text companions of the names; ``online`` has the key columns, which go."""
+    key, iv = F.col("_key"), F.col("_iv")
     return online.withColumns({"FirstName_D": decrypt_or_blank("FirstName", key, iv),
-                               "LastName_D": decrypt_or_blank("LastName", key, iv)})
+                               "LastName_D": decrypt_or_blank("LastName", key, iv)}).drop("_key", "_iv")
 
 
 def decrypt_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Online first and last names decrypted into their plain-text companions."""
-    key, iv = name_key_material(spark)
-    online = read_table(spark, base_dir, "online_response")
-    return decrypted_names(online, key, iv).select("IDEN", "FirstName_D", "LastName_D")
+    return decrypted_names(online_with_key(spark, base_dir)).select("IDEN", "FirstName_D", "LastName_D")
 
 
 def apply_decrypted_names(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
@@ -85,8 +88,8 @@ def apply_decrypted_names(spark: SparkSession, base_dir: str, target: str) -> Da
 
 def decrypt_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: online first names that are blank, decrypt, or fail to decrypt."""
-    key, iv = name_key_material(spark)
-    online = read_table(spark, base_dir, "online_response")
+    key, iv = F.col("_key"), F.col("_iv")
+    online = online_with_key(spark, base_dir)
     blank = is_empty("FirstName")
     plain = decrypt_text("FirstName", key, iv)
     return online.groupBy("ProvCode").agg(
@@ -98,8 +101,8 @@ def decrypt_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def online_field_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: online persons matching the master by stored and by decrypted names."""
-    key, iv = name_key_material(spark)
-    online = read_table(spark, base_dir, "online_response")
+    key, iv = F.col("_key"), F.col("_iv")
+    online = online_with_key(spark, base_dir)
     master = read_table(spark, base_dir, "master_record")
     keys = master_person_keys(master)
     plain = {c: F.coalesce(decrypt_text(c, key, iv), F.col(c)) for c in ("FirstName", "LastName")}

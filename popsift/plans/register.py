@@ -67,7 +67,7 @@ def is_dwelling(type_name: str = "HTYPE_NAME") -> Column:
 def local_codes(df: DataFrame) -> DataFrame:
     """Two-digit province, district, subdistrict and village codes from cumulative codes."""
     return df.withColumns({
-        "ProvCode": F.lpad(F.col("CC_CODE").cast("string"), 2, "0"),
+        "ProvCode": last_digits("CC_CODE"),
         "DistCode": last_digits("AA_CODE"),
         "SubDistCode": last_digits("TT_CODE"),
         "VilCode": last_digits("MM"),

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.functions.text import is_empty, parse_integer
+from popsift.operators.components import connected_components
 from popsift.plans import online as online_jobs
 from popsift.plans import register as register_jobs
 from popsift.plans import survey as survey_jobs
 from popsift.presets import ADDRESS_KEY
-from popsift.session import cut_lineage
 from popsift.sources.tables import read_table
 
-# Label-propagation rounds allowed: a cluster whose households are at most d
-# links apart settles in about d/2 rounds, so this is far above real data.
-MAX_ROUNDS = 64
-
 
 def source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: persons from the field master, online additions, register and survey top-ups."""
@@ -63,31 +59,20 @@ def household_links(households: DataFrame) -> DataFrame:
     return address.unionByName(name)
 
 
-def connected_households(households: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_households(households: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest household id of each household's connected component (per province).
 
-    Min-label propagation over the household-node graph: each round a node
-    takes the smallest label of its households and each household the
-    smallest label of its nodes. Both steps are aggregations (combined
-    map-side), and the labels are checkpointed every round to cut lineage.
+    Households and the key nodes they share form the graph. Households sort before key
+    nodes, so a component is named by its smallest household.
     """
-    labels = households.select("ProvCode", "Household_No", F.col("Household_No").alias("label"))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        node_labels = (links.join(labels, ["ProvCode", "Household_No"], "inner")
-                       .groupBy("ProvCode", "node").agg(F.min("label").alias("node_label")))
-        offered = (links.join(node_labels, ["ProvCode", "node"], "inner")
-                   .groupBy("ProvCode", "Household_No").agg(F.min("node_label").alias("offered")))
-        updated = (labels.join(offered, ["ProvCode", "Household_No"], "left")
-                   .select("ProvCode", "Household_No",
-                           F.least(F.col("label"), F.coalesce("offered", F.col("label"))).alias("label"),
-                           (F.coalesce(F.col("offered"), F.col("label")) < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"cluster labels did not converge in {max_rounds} rounds")
+    def node(kind: int, name: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col("ProvCode").alias("province"), F.col(name).alias("name"))
+
+    components = connected_components(links.select(node(0, "Household_No").alias("a"), node(1, "node").alias("b")))
+    labels = components.where("node.kind = 0").select(
+        F.col("node.province").alias("ProvCode"), F.col("node.name").alias("Household_No"), F.col("component.name").alias("label"))
+    return (households.select("ProvCode", "Household_No").join(labels, ["ProvCode", "Household_No"], "left")
+            .withColumn("label", F.coalesce("label", "Household_No")))
 
 
 def duplicate_address_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

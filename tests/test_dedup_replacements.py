@@ -26,3 +26,13 @@ def test_removed_households_are_those_missing_from_the_kept_rows(spark, small_di
     kept = dedup.dedup_households(spark, small_dir).select("IDEN")
     removed = out.select(F.col("removed_iden").alias("IDEN"))
     assert removed.join(kept, ["IDEN"], "left_semi").count() == 0
+
+
+def test_rows_without_a_residing_code_stay_when_their_household_loses(spark):
+    from popsift.operators.dedup import mark_kept
+
+    # Invented household that lost, with a residing row and one whose code is missing.
+    rows = spark.createDataFrame([("10", "c", True, "h1", "1"), ("10", "c", True, "h1", None)],
+                                 "ProvCode string, building_class string, hh_real boolean, hh_id string, Residing string")
+    losers = rows.select("ProvCode", "building_class", "hh_real", "hh_id").distinct()
+    assert {r.Residing: r.kept for r in mark_kept(rows, losers).collect()} == {"1": False, None: True}

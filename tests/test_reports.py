@@ -7,7 +7,7 @@ import bisect
 from pyspark.sql import functions as F
 
 from popsift.operators import field as fo
-from popsift.plans import master
+from popsift.plans import master, reports
 from popsift.sources.tables import read_table
 
 
@@ -54,3 +54,12 @@ def test_stage_ledger_counts_each_stage(spark, small_dir):
     assert {p: n for (p, s), n in ledger.items() if s == "written"} == written
     elapsed = {r.elapsed_seconds for r in master.stage_ledger(spark, small_dir).collect()}
     assert len(elapsed) == 1
+
+
+def test_a_long_chain_of_households_is_one_cluster(spark):
+    # Invented households: each shares one key with the next.
+    households = spark.createDataFrame([("10", f"{k:04d}") for k in range(1000)], "ProvCode string, Household_No string")
+    links = spark.createDataFrame([("10", f"{k:04d}", f"n{k + step}") for k in range(1000) for step in (0, 1)],
+                                  "ProvCode string, Household_No string, node string")
+    rows = reports.connected_households(households, links).collect()
+    assert len(rows) == 1000 and {r.label for r in rows} == {"0000"}
