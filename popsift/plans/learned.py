@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,21 +81,52 @@ def age_features(master: DataFrame) -> DataFrame:
             .drop("_p", "_hh", "_age_sum", "_age_n", "_head_age", "_year_age", "_rel"))
 
 
+class AgeModel:
+    """Mean ages by answer code, and a regression on those means and the numeric features.
+
+    A column may have any number of codes. An unseen code counts as the overall mean age.
+    """
+
+    def __init__(self, code_ages: DataFrame, mean_age: float, regression: PipelineModel | None = None):
+        self.code_ages, self.mean_age, self.regression = code_ages, mean_age, regression
+
+    def with_code_ages(self, features: DataFrame) -> DataFrame:
+        """Adds the mean age of each answer code as ``<column>_age``."""
+        for c in AGE_CATEGORIES:
+            ages = self.code_ages.where(F.col("question") == c).select(F.col("code").alias(c), F.col("age").alias(c + "_age"))
+            features = features.join(ages, c, "left").fillna(self.mean_age, [c + "_age"])
+        return features
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Adds ``prediction``, the predicted age."""
+        return self.regression.transform(self.with_code_ages(features))
+
+
 def age_pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in AGE_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[c + "_ix" for c in AGE_CATEGORIES] + list(AGE_NUMERIC),
+    assembler = VectorAssembler(inputCols=[c + "_age" for c in AGE_CATEGORIES] + list(AGE_NUMERIC),
                                 outputCol="features")
     model = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                          maxIter=max_iter, maxDepth=max_depth, maxBins=64, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, model])
+    return Pipeline(stages=[assembler, model])
 
 
-def fit_age_model(features: DataFrame, **params) -> PipelineModel:
-    """Train on every person with a usable age."""
-    return age_pipeline(**params).fit(features.where(F.col("label").isNotNull()))
+def fit_age_model(features: DataFrame, prior_persons: int = 20, **params) -> AgeModel:
+    """Train on every person with a usable age.
+
+    A code's mean age is drawn towards the overall mean as if ``prior_persons`` more persons had
+    that age, so rare codes do not give away the ages of the few who have them.
+    """
+    known = features.where(F.col("label").isNotNull())
+    mean_age = known.agg(F.avg("label")).first()[0]
+    answers = F.explode(F.array(*[F.struct(F.lit(c).alias("question"), F.col(c).alias("code")) for c in AGE_CATEGORIES]))
+    code_ages = cut_lineage(known.select("label", answers.alias("answer")).groupBy("answer.question", "answer.code").agg(
+        ((F.sum("label") + prior_persons * mean_age) / (F.count("*") + prior_persons)).alias("age")))
+    model = AgeModel(code_ages, mean_age)
+    model.regression = age_pipeline(**params).fit(cut_lineage(model.with_code_ages(known)))
+    return model
 
 
-def predict_ages(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict_ages(model: AgeModel, features: DataFrame) -> DataFrame:
     """Per person: the stated age when usable, else the model's prediction (whole years, 0 to 115)."""
     scored = model.transform(features)
     predicted = F.least(F.greatest(F.round("prediction"), F.lit(0.0)), F.lit(float(MAX_PLAUSIBLE_AGE)))

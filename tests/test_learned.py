@@ -31,6 +31,17 @@ def test_age_imputation_gives_every_person_one_age(spark, odd_dir):
     assert kept.where(F.col("age") != F.bround(F.col("Age_01").cast("double"), 0)).count() == 0
 
 
+def test_age_model_takes_any_number_of_codes_and_scores_unseen_ones(spark):
+    rows = spark.range(3000).select(
+        (F.col("id") % 300 / 4).alias("label"), *[F.lit("1").alias(c) for c in learned.AGE_CATEGORIES if c != "NationalityNumeric"],
+        (F.col("id") % 300).cast("string").alias("NationalityNumeric"), *[F.lit(0.0).alias(c) for c in learned.AGE_NUMERIC])
+    model = learned.fit_age_model(rows, max_iter=3)
+    ages = {r.NationalityNumeric: r.prediction for r in model.transform(
+        rows.limit(1).drop("NationalityNumeric").crossJoin(
+            spark.createDataFrame([("3",), ("290",), ("unseen",)], "NationalityNumeric string"))).collect()}
+    assert ages["3"] < ages["unseen"] < ages["290"]
+
+
 def test_candidate_pairs_grow_linearly_and_never_pair_a_household_with_itself(spark, odd_dir):
     households = learned.household_summaries(read_table(spark, odd_dir, "master_record"))
     pairs = learned.candidate_pairs(households)
