@@ -35,6 +35,8 @@ class DedupRules:
     null_equals_blank: bool = False
     end_column: str = "Population_CrtdDateEnd"
     start_column: str = "Population_CrtdDateStart"
+    member_id: str = "IDEN"  # orders members that share a member number
+    row_id: str = "IDEN"  # identifies, and orders, rows that are households of their own
 
 
 def building_class(code: str | Column = "BuildingType") -> Column:
@@ -66,8 +68,8 @@ def prepare_rows(df: DataFrame, rules: DedupRules = DedupRules()) -> DataFrame:
     return out.withColumns({
         "building_class": building_class("BuildingType"),
         "hh_real": ~is_empty("Household_No"),
-        "hh_id": F.when(~is_empty("Household_No"), F.col("Household_No")).otherwise(F.col("IDEN")),
-        "member_order": F.struct(member.isNull().alias("m_null"), member.alias("m"), F.col("IDEN").alias("iden")),
+        "hh_id": F.when(~is_empty("Household_No"), F.col("Household_No")).otherwise(F.col(rules.row_id)),
+        "member_order": F.struct(member.isNull().alias("m_null"), member.alias("m"), F.col(rules.member_id).alias("iden")),
         "answered": answered,
         "key": F.struct(*key_cols),
         "end_time": F.col(rules.end_column),
@@ -175,7 +177,7 @@ def deduplicate(df: DataFrame, rules: DedupRules = DedupRules()) -> dict[str, Da
     ``survivors`` (one row per group).
     """
     rows = prepare_rows(df, rules)
-    profiles = household_profiles(rows.where(F.col("Residing") == "1"))
+    profiles = cut_lineage(household_profiles(rows.where(F.col("Residing") == "1")))
     candidates = competitors(profiles)
     survivors = choose_survivors(candidates)
     losers = losing_households(candidates, survivors)
@@ -309,16 +311,17 @@ def dedup_funnel(candidates: DataFrame, split_households: int = SPLIT_HOUSEHOLDS
     on (group, salt), so no task holds a whole large group.
     """
     n_steps = FUNNEL_STEPS
-    sizes = candidates.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    salts = F.greatest(F.lit(1), F.ceil(F.col("group_size") / F.lit(split_households))).cast("int")
-    hh = (candidates.join(sizes, GROUP, "inner")
-          .withColumn("salts", salts)
-          .withColumn("first_order", _first_order())
-          .withColumn("dropped_at", F.lit(None).cast("int")))
-    small = _funnel_small_groups(hh.where(F.col("salts") == 1))
+    # No more than (households / split_households) groups are large, so their list can be broadcast.
+    large_groups = cut_lineage(
+        candidates.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > split_households)
+        .select(*GROUP, F.ceil(F.col("_size") / F.lit(split_households)).cast("int").alias("salts")))
+    hh = candidates.withColumn("first_order", _first_order()).withColumn("dropped_at", F.lit(None).cast("int"))
+    others = hh.join(F.broadcast(large_groups.select(*GROUP)), GROUP, "left_anti")
+    in_group = F.count(F.lit(1)).over(Window.partitionBy(*GROUP))
+    small = _funnel_small_groups(others.withColumn("_size", in_group).where("_size > 1"))
     counts = _step_counts(small, n_steps)
-    if hh.where(F.col("salts") > 1).limit(1).count() > 0:
-        large = hh.where(F.col("salts") > 1).withColumn(
+    if not large_groups.isEmpty():
+        large = hh.join(F.broadcast(large_groups), GROUP).withColumn(
             "salt", F.pmod(F.xxhash64("hh_real", "hh_id"), F.col("salts")).cast("int"))
         counts = counts.unionByName(_step_counts(_funnel_large_groups(large), n_steps))
     step_ids = list(range(n_steps + 1))

@@ -16,6 +16,7 @@ from popsift.presets import (
     SOURCE_CITIZEN,
     SOURCE_FIELD,
 )
+from popsift.schema import MASTER_RECORD
 
 LOCATION_TEXT = ("HouseNumber", "RoomNumber", "RoadName", "AlleyWayName", "AlleyName", "DistName")
 
@@ -198,6 +199,20 @@ def clean_location_text(df: DataFrame, columns: Sequence[str] = LOCATION_TEXT) -
     return out
 
 
+def clean_master_text(df: DataFrame) -> DataFrame:
+    """District names of the capital without their prefix, creator names trimmed; other text stays as stored."""
+    district = strip_ws(F.regexp_replace(strip_ws("DistName"), "^" + CAPITAL_DISTRICT_PREFIX, ""))
+    return df.withColumns({
+        "DistName": F.when(F.col("ProvCode") == CAPITAL_PROVINCE, district).otherwise(F.col("DistName")),
+        "Household_CrtdByName": strip_ws("Household_CrtdByName")})
+
+
+def in_master_layout(df: DataFrame) -> DataFrame:
+    """The 54 master columns; columns the frame lacks are null."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in MASTER_RECORD.fields])
+
+
 def tag_source(creator_name: str | Column = "Household_CrtdByName") -> Column:
     """Lineage code: citizen-entered households are '2', all other field rows '1'."""
     c = F.col(creator_name) if isinstance(creator_name, str) else creator_name

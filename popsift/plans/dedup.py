@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from popsift.functions.times import is_bad_time, parse_time
 from popsift.operators import dedup as dd
 from popsift.operators.ids import fill_surrogate_ids as fill_ids
 from popsift.presets import DEFAULT_BUILDING_CLASS, MASTER_CODE_WIDTHS, QUESTIONS, WINDOW_END
+from popsift.session import cut_lineage
 from popsift.sources import sinks
+from popsift.sources.ledger import record_run
 from popsift.sources.tables import read_table
 
 FIELD_RULES = dd.DedupRules()
@@ -25,19 +29,23 @@ def master(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def online(spark: SparkSession, base_dir: str) -> DataFrame:
     """Online responses with their text times parsed."""
-    df = read_table(spark, base_dir, "online_response")
+    return with_parsed_times(read_table(spark, base_dir, "online_response"))
+
+
+def with_parsed_times(df: DataFrame) -> DataFrame:
     return df.withColumns({"start_parsed": parse_time("Population_CrtdDateStart"),
                            "end_parsed": parse_time("Population_CrtdDateEnd")})
 
 
-def _kept_rows(df: DataFrame, rules: dd.DedupRules) -> DataFrame:
+def kept_rows(df: DataFrame, rules: dd.DedupRules) -> DataFrame:
+    """Rows of surviving and non-competing households, with the columns of ``prepare_rows``."""
     rows = dd.deduplicate(df, rules)["rows"]
     return rows.where("kept")
 
 
 def _funnel(df: DataFrame, rules: dd.DedupRules) -> DataFrame:
     rows = dd.prepare_rows(df, rules)
-    candidates = dd.competitors(dd.household_profiles(rows.where(F.col("Residing") == "1")))
+    candidates = dd.competitors(cut_lineage(dd.household_profiles(rows.where(F.col("Residing") == "1"))))
     return dd.dedup_funnel(candidates)
 
 
@@ -77,11 +85,14 @@ def fill_surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blank_tokens_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Placeholder answers of residing rows turned into nulls (names, sex, birth year, age, gender shown)."""
-    m = master(spark, base_dir)
+    """Placeholder answers of residing rows turned into nulls."""
+    return blank_answers_to_null(master(spark, base_dir)).select("IDEN", *QUESTIONS)
+
+
+def blank_answers_to_null(df: DataFrame) -> DataFrame:
+    """``df`` with the placeholder answers of its residing rows turned into nulls."""
     residing = F.coalesce(F.col("Residing") == "1", F.lit(False))
-    cleaned = m.select("IDEN", *[F.when(residing, blank_to_null(q)).otherwise(F.col(q)).alias(q) for q in QUESTIONS])
-    return cleaned.select("IDEN", "FirstName", "LastName", "Sex", "YearOfBirth", "Age_01", "Gender")
+    return df.withColumns({q: F.when(residing, blank_to_null(q)).otherwise(F.col(q)) for q in QUESTIONS})
 
 
 def household_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +135,7 @@ def surplus_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_households(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master rows of surviving and non-competing households."""
-    return _kept_rows(master(spark, base_dir), FIELD_RULES).select(
+    return kept_rows(master(spark, base_dir), FIELD_RULES).select(
         "IDEN", "Household_No", "ProvCode", "BuildingType", "Residing")
 
 
@@ -140,9 +151,12 @@ def dedup_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survivors_for_publishing(df: DataFrame, rules: dd.DedupRules = FIELD_RULES) -> DataFrame:
     """Kept rows in master layout, codes normalised and null text turned into ''."""
-    kept = _kept_rows(df, rules)
-    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return kept.select(*df.columns).fillna("", subset=text)
+    return in_publishing_form(kept_rows(df, rules).select(*df.columns))
+
+
+def in_publishing_form(rows: DataFrame) -> DataFrame:
+    """Null text turned into ''."""
+    return rows.fillna("", subset=[f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"])
 
 
 def publish_survivors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,6 +176,26 @@ def run_publish_survivors(spark: SparkSession, base_dir: str, survivor_target: s
                                     [survivor_target, master_target])
 
 
+def run_dedup_households(spark: SparkSession, base_dir: str, survivor_target: str, master_target: str,
+                         area_audit: str, funnel: str, ledger: str) -> DataFrame:
+    """One deduplication run: survivors to both targets, the area audit, the funnel and the ledger.
+
+    All outputs come from one computation, and each is guarded per province: a rerun, also
+    after a stop between two writes, adds what is missing and nothing twice.
+    """
+    started = time.monotonic()
+    source = master(spark, base_dir)
+    result = dd.deduplicate(source)
+    rows = cut_lineage(result["rows"].select(*source.columns, "building_class", "hh_real", "hh_id", "kept"))
+    survivors = in_publishing_form(rows.where("kept").select(*source.columns))
+    written = sinks.append_if_absent(survivors, survivor_target)
+    sinks.append_if_absent(survivors, master_target)
+    sinks.append_if_absent(dd.area_reconciliation(rows).select(*AUDIT_COLUMNS), area_audit)
+    sinks.append_if_absent(dd.dedup_funnel(result["candidates"]), funnel)
+    record_run(spark, ledger, "dedup_households", {"read": source, "written": written}, started)
+    return written
+
+
 def export_area_audit_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the area audit as spreadsheet CSV (one folder per province) and read it back."""
     from popsift.session import fresh_path
@@ -176,7 +210,7 @@ def export_area_audit_csv(spark: SparkSession, base_dir: str, path: str | None =
 
 def population_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated persons per province and sex."""
-    kept = _kept_rows(master(spark, base_dir), FIELD_RULES).where(~is_empty("Population_No"))
+    kept = kept_rows(master(spark, base_dir), FIELD_RULES).where(~is_empty("Population_No"))
     from popsift.functions.text import strip_ws
     return kept.groupBy("ProvCode", strip_ws("Sex").alias("Sex")).agg(F.count(F.lit(1)).alias("persons"))
 
@@ -209,7 +243,7 @@ def online_late_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_online(spark: SparkSession, base_dir: str) -> DataFrame:
     """Online rows of surviving and non-competing households."""
-    return _kept_rows(online(spark, base_dir), ONLINE_RULES).select(
+    return kept_rows(online(spark, base_dir), ONLINE_RULES).select(
         "IDEN", "Household_No", "ProvCode", "BuildingType", "Residing")
 
 
@@ -223,11 +257,15 @@ def dedup_online_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return _funnel(online(spark, base_dir), ONLINE_RULES)
 
 
-def run_dedup_online(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+def run_dedup_online(spark: SparkSession, base_dir: str, target: str, ledger: str | None = None) -> DataFrame:
     """Append online survivors to the checked table for provinces it lacks."""
+    started = time.monotonic()
     raw = read_table(spark, base_dir, "online_response")
-    kept = _kept_rows(online(spark, base_dir), ONLINE_RULES).select(*raw.columns)
-    return sinks.append_if_absent(kept, target)
+    kept = cut_lineage(kept_rows(online(spark, base_dir), ONLINE_RULES).select(*raw.columns))
+    written = sinks.append_if_absent(kept, target)
+    if ledger:
+        record_run(spark, ledger, "dedup_online", {"read": raw, "written": written}, started)
+    return written
 
 
 # --- reference SQL (DuckDB, over views named like the tables) ------------------

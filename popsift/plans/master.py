@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popsift.functions.text import is_empty
@@ -20,6 +20,7 @@ from popsift.presets import OUTPUT_ORDER, WINDOW_END
 from popsift.schema import MASTER_RECORD
 from popsift.session import cut_lineage
 from popsift.sources import sinks
+from popsift.sources.ledger import read_ledger, record_run
 from popsift.sources.tables import read_table
 
 MASTER_COLUMNS = [f.name for f in MASTER_RECORD.fields]
@@ -52,7 +53,7 @@ def repaired_rows(flat: DataFrame, control: DataFrame, labels: DataFrame) -> Dat
     rows = fo.repair_labels(rows, labels, keys=["ProvCode"])
     rows = fo.force_municipal_village(rows)
     rows = fo.backfill_from_areas(rows)
-    rows = fo.clean_location_text(rows)
+    rows = fo.clean_master_text(rows)
     return rows.withColumn("DataSources", fo.tag_source("Household_CrtdByName"))
 
 
@@ -63,8 +64,8 @@ def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame, id_order
     numbered without a global sort; ``id_order`` (for example ``ID_ORDER``)
     numbers them in that order instead, so reruns give the same ids.
     """
-    rows = assign_scrambled_ids(repaired_rows(flat, control, labels), "EA_Code_15", id_order)
-    return rows.select(*MASTER_COLUMNS)
+    rows = repaired_rows(flat, control, labels).select(*[c for c in MASTER_COLUMNS if c != "IDEN"])
+    return assign_scrambled_ids(rows, "EA_Code_15", id_order).select(*MASTER_COLUMNS)
 
 
 def build_master_frame(t: dict[str, DataFrame]) -> DataFrame:
@@ -131,68 +132,41 @@ def clean_location_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_master_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flattened field rows with unique area-code-plus-scrambled-digit identifiers."""
     flat = flatten_active(_field_tables(spark, base_dir))
-    return assign_scrambled_ids(flat, "EA_Code_15", ID_ORDER).select(
+    return assign_scrambled_ids(flat.select("EA_Code_15", *ID_ORDER), "EA_Code_15", ID_ORDER).select(
         "IDEN", "EA_Code_15", "Building_No", "Household_No", "Population_No")
 
 
-# Columns of the master build's summary view (the full record has 54 columns).
-BUILD_MASTER_COLUMNS = (
-    "IDEN", "EA_Code_15", "Building_No", "Household_No", "Population_No", "ProvCode", "ProvName",
-    "RegName", "AreaCode", "VilCode", "VilName", "FirstName", "LastName", "DataSources",
-)
-
-
 def build_master_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide master: approved field rows with repaired geography, lineage and ids."""
     return build_master_frame(_field_tables(spark, base_dir))
 
 
-def build_master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The master build, shown by its ids, geography repairs, names and lineage."""
-    return build_master_record(spark, base_dir).select(*BUILD_MASTER_COLUMNS)
-
-
-def stage_counts(t: dict[str, DataFrame], written: DataFrame | None = None) -> DataFrame:
-    """Rows per province at each stage of the master build (stages with rows only)."""
+def build_stages(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows at each stage of the master build before writing, with their ``ProvCode``."""
     b, h, p = active_field(t)
     flat = fo.flatten_hierarchy(b.select("Building_No", "ProvCode", "EA_Code_15"),
                                 h.select("Building_No", "Household_No"),
                                 p.select("Building_No", "Household_No", "Population_No"))
     areas = fo.approved_areas(t["ea_control"], columns=["ApproveStatusProv"])
     approved = fo.attach_areas(flat, areas, how="inner")
-    stages = [("buildings", b), ("households", h), ("persons", p), ("flattened", flat), ("approved", approved)]
-    if written is not None:
-        stages.append(("written", written))
-    counts = None
-    for stage, frame in stages:
-        c = frame.groupBy("ProvCode").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(stage))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts.where(F.col("rows") > 0).select("ProvCode", "stage", "rows")
+    return {"buildings": b, "households": h, "persons": p, "flattened": flat, "approved": approved}
 
 
 def run_build_master(spark: SparkSession, base_dir: str, target: str, ledger: str) -> DataFrame:
     """Build the master, append provinces the target lacks, and record the run ledger.
 
-    Returns the ledger rows of this run. A rerun appends nothing and records
-    the stage counts again, replacing the previous rows of the same provinces.
+    Only provinces that the target lacks are built at all. Returns the ledger rows of this run;
+    the counts of provinces loaded earlier stay on record.
     """
     started = time.monotonic()
+    loaded = cut_lineage(sinks.provinces_present(sinks.read_target(spark, target, MASTER_RECORD)))
     t = _field_tables(spark, base_dir)
+    t["census_building"] = sinks.rows_for_new_provinces(t["census_building"], loaded)
+    if fo.filter_active(t["census_building"], require_assignment=True).isEmpty():
+        return read_ledger(spark, ledger).limit(0)
     written = sinks.append_if_absent(build_master_frame(t), target)
-    counts = stage_counts(t, written.select("ProvCode"))
-    elapsed = time.monotonic() - started
-    rows = counts.withColumn("elapsed_seconds", F.lit(float(elapsed)))
-    rows = cut_lineage(rows)
-    existing = sinks.read_target(spark, ledger, rows.schema)
-    kept = existing.join(rows.select("ProvCode").distinct(), ["ProvCode"], "left_anti")
-    snapshot = cut_lineage(kept.unionByName(rows))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshot.write.mode("overwrite").partitionBy("ProvCode").parquet(ledger)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return rows
+    stages = {stage: sinks.rows_for_new_provinces(rows, loaded) for stage, rows in build_stages(t).items()}
+    return record_run(spark, ledger, "build_master", stages | {"written": written}, started)
 
 
 def stage_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,11 +285,12 @@ def interviewer_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     p = interview_minutes(read_table(spark, base_dir, "census_person").where(F.col("CrtdByCode").isNotNull()))
     totals = p.groupBy("CrtdByCode").agg(F.count(F.lit(1)).alias("persons"),
                                          F.count("minutes").alias("timed"))
-    timed = p.where(F.col("minutes").isNotNull()).select("CrtdByCode", "minutes")
-    ranked = positions(timed, ["CrtdByCode"], ["minutes"], name="_rank")
-    median = (ranked.join(totals.select("CrtdByCode", "timed"), ["CrtdByCode"], "inner")
-              .where(F.col("_rank") == F.ceil(F.col("timed") / 2))
-              .select("CrtdByCode", F.col("minutes").alias("median_minutes")))
+    lengths = (p.where(F.col("minutes").isNotNull()).groupBy("CrtdByCode", "minutes")
+               .agg(F.count(F.lit(1)).alias("n")))
+    up_to = F.sum("n").over(Window.partitionBy("CrtdByCode").orderBy("minutes"))
+    median = (lengths.withColumn("_up_to", up_to).join(totals.select("CrtdByCode", "timed"), ["CrtdByCode"], "inner")
+              .where(F.col("_up_to") >= F.ceil(F.col("timed") / 2))
+              .groupBy("CrtdByCode").agg(F.min("minutes").alias("median_minutes")))
     return totals.join(median, ["CrtdByCode"], "left").select("CrtdByCode", "persons", "timed", "median_minutes")
 
 
@@ -474,3 +449,45 @@ LEFT JOIN p ON h.Building_No = p.Building_No AND h.Household_No = p.Household_No
 JOIN a ON b.EA_Code_15 = a.EA_CODE_15
 WHERE a.ApproveStatusProv = 'Y' AND b.ProvCode NOT IN (SELECT ProvCode FROM master_record WHERE ProvCode IS NOT NULL)
 """
+
+
+def _build_master_sql() -> str:
+    """Every master column but the id, taken by name from building, household or person."""
+    from popsift.plans.sqltext import strip
+    from popsift.schema import CENSUS_BUILDING, CENSUS_HOUSEHOLD, CENSUS_PERSON
+    short = "(v1 IS NULL OR length(v1) < 2)"
+    rules = {
+        "ProvName": "CASE WHEN l.ProvCode IS NOT NULL THEN l.ProvName ELSE b.ProvName END",
+        "RegName": "CASE WHEN l.ProvCode IS NOT NULL THEN l.RegName ELSE b.RegName END",
+        "AreaCode": "CASE WHEN b.AreaCode IS NULL OR b.AreaCode = '' THEN a.AreaCode ELSE b.AreaCode END",
+        "VilCode": f"CASE WHEN {short} THEN a.VillCode ELSE v1 END",
+        "VilName": f"CASE WHEN {short} THEN a.VillName ELSE b.VilName END",
+        "MunTaoCode": "a.MunTaoCode", "EA_No": "a.EA_No", "ApproveStatusProv": "a.ApproveStatusProv",
+        "DistName": f"CASE WHEN b.ProvCode = '10' THEN {strip('regexp_replace(' + strip('b.DistName') + ', $$^เขต$$, $$$$)')} "
+                    "ELSE b.DistName END",
+        "Household_CrtdByCode": "h.CrtdByCode", "Household_CrtdByName": strip("h.CrtdByName"),
+        "Population_CrtdDateStart": "p.CrtdDateStart", "Population_CrtdDateEnd": "p.CrtdDateEnd",
+        "Household_No": "h.Household_No", "Population_No": "p.Population_No",
+        "DataSources": "CASE WHEN contains(h.CrtdByName, 'ประชาชน') THEN '2' ELSE '1' END",
+    }
+    levels = {"b": CENSUS_BUILDING, "h": CENSUS_HOUSEHOLD, "p": CENSUS_PERSON}
+    columns = []
+    for name in MASTER_COLUMNS[1:]:
+        level = next((alias for alias, schema in levels.items() if name in schema.names), None)
+        columns.append(f"{rules.get(name) or f'{level}.{name}'} AS {name}")
+    return f"""
+WITH b AS (SELECT *, CASE WHEN AreaCode = '1' THEN '00' ELSE VilCode END AS v1 FROM census_building
+           WHERE {_ACTIVE} AND AssignDetailId IS NOT NULL),
+h AS (SELECT * FROM census_household WHERE {_ACTIVE} AND Building_No <> ''),
+p AS (SELECT * FROM census_person WHERE {_ACTIVE} AND Building_No <> '' AND Household_No <> ''),
+a AS ({_UNIQUE_AREAS}),
+l AS (SELECT ProvCode, any_value(ProvName) AS ProvName, any_value(RegName) AS RegName FROM prov_labels GROUP BY 1)
+SELECT {", ".join(columns)}
+FROM b LEFT JOIN h ON b.Building_No = h.Building_No
+LEFT JOIN p ON h.Building_No = p.Building_No AND h.Household_No = p.Household_No
+JOIN a ON b.EA_Code_15 = a.EA_CODE_15 LEFT JOIN l ON b.ProvCode = l.ProvCode
+WHERE a.ApproveStatusProv = 'Y'"""
+
+
+# All columns but IDEN, whose digits are open.
+BUILD_MASTER_SQL = _build_master_sql()

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.functions.cipher import decrypt_or_blank, decrypt_text, derive_key_material, with_key_material
-from popsift.functions.text import is_empty
+from popsift.functions.text import is_empty, normalize_code
+from popsift.plans.dedup import ONLINE_RULES, kept_rows, with_parsed_times
 from popsift.presets import ONLINE_PERSON_KEY
+from popsift.session import cut_lineage
 from popsift.sources import sinks
+from popsift.sources.ledger import record_run
 from popsift.sources.tables import read_table
 
 # Secrets of the bundled sample tables. Production runs name their own in the
@@ -58,11 +63,15 @@ def reconcile_online(spark: SparkSession, base_dir: str) -> DataFrame:
     return new_persons(online, master).select("IDEN", "ProvCode", "FirstName", "LastName")
 
 
-def run_reconcile_online(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+def run_reconcile_online(spark: SparkSession, base_dir: str, target: str, ledger: str | None = None) -> DataFrame:
     """Append online additions for provinces the additions table lacks."""
+    started = time.monotonic()
     online = read_table(spark, base_dir, "online_response")
     master = read_table(spark, base_dir, "master_record")
-    return sinks.append_if_absent(new_persons(online, master), target)
+    written = sinks.append_if_absent(new_persons(online, master), target)
+    if ledger:
+        record_run(spark, ledger, "reconcile_online", {"read": online, "reference": master, "written": written}, started)
+    return written
 
 
 def decrypted_names(online: DataFrame) -> DataFrame:
@@ -77,15 +86,46 @@ def decrypt_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return decrypted_names(online_with_key(spark, base_dir)).select("IDEN", "FirstName_D", "LastName_D")
 
 
-def apply_decrypted_names(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Write a new snapshot of the online table with only the two name companions updated by IDEN."""
+def apply_decrypted_names(spark: SparkSession, base_dir: str, target: str, ledger: str | None = None) -> DataFrame:
+    """Write a new snapshot of the online table with only the two name companions updated."""
+    started = time.monotonic()
     online = read_table(spark, base_dir, "online_response")
-    changes = decrypt_names(spark, base_dir)
-    updated = sinks.update_by_key(online, changes, ["IDEN"], ["FirstName_D", "LastName_D"])
+    updated = decrypted_names(online_with_key(spark, base_dir)).select(*online.columns)
     updated.write.mode("errorifexists").partitionBy("ProvCode").parquet(target)
+    if ledger:
+        record_run(spark, ledger, "decrypt_names", {"read": online, "written": updated}, started)
     return updated
 
 
+def _processed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Online rows left by deduplication on plain names, and those of persons the master lacks."""
+    key, iv = F.col("_key"), F.col("_iv")
+    rows = with_parsed_times(online_with_key(spark, base_dir))
+    names = {c: F.coalesce(F.nullif(decrypt_text(c, key, iv), F.lit("")), F.col(c)) for c in ("FirstName", "LastName")}
+    plain = rows.withColumns(names).drop("_key", "_iv")
+    online = read_table(spark, base_dir, "online_response")
+    kept = cut_lineage(kept_rows(plain, ONLINE_RULES).select(*online.columns))
+    master = read_table(spark, base_dir, "master_record")
+    return kept, new_persons(kept, master.withColumn("BuildingType", normalize_code("BuildingType", 2)))
+
+
+def process_online_survey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Additional persons from raw online responses: names decrypted, repeated households removed,
+    persons of the master left out. Names that do not decrypt stay as stored."""
+    return _processed(spark, base_dir)[1].select(
+        "IDEN", "EA_Code_15", "ProvCode", "Household_No", "Population_No", "BuildingType", "Residing", "FirstName", "LastName")
+
+
+def run_process_online_survey(spark: SparkSession, base_dir: str, target: str, ledger: str) -> DataFrame:
+    """Append those persons to the additions table for provinces it lacks."""
+    started = time.monotonic()
+    kept, new = _processed(spark, base_dir)
+    written = sinks.append_if_absent(new, target)
+    record_run(spark, ledger, "process_online_survey",
+               {"read": read_table(spark, base_dir, "online_response"), "kept": kept, "new": written}, started)
+    return written
+
+
 def decrypt_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: online first names that are blank, decrypt, or fail to decrypt."""
     key, iv = F.col("_key"), F.col("_iv")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from popsift.functions.text import last_digits, normalize_code, strip_ws
 from popsift.operators.ids import assign_sequential_ids
@@ -15,6 +19,7 @@ from popsift.presets import (
     DWELLING_TYPE_NAMES,
     MASTER_WIDTHS,
     OCCUPIED,
+    REGION_NAMES,
     REGION_RANGES,
     REGISTER_BUILDING_LABEL,
     REGISTER_BUILDING_TYPE,
@@ -24,6 +29,8 @@ from popsift.presets import (
 )
 from popsift.schema import MASTER_RECORD
 from popsift.session import cut_lineage
+from popsift.sources import sinks
+from popsift.sources.ledger import record_run
 from popsift.sources.tables import read_table
 
 ADDRESS = ["ProvCode", "DistCode", "SubDistCode", "VilCode", "HouseNumber"]
@@ -134,6 +141,7 @@ def register_persons(register: DataFrame, master: DataFrame) -> DataFrame:
     return rows.withColumns({
         "EA_Code_15": synthetic_area_code(rows),
         "RegCode": region_code(),
+        "RegName": F.try_element_at(_literal_map(REGION_NAMES), region_code()),
         "AreaCode": area,
         "AreaName": area_name,
         "BuildingType": F.try_element_at(_literal_map(REGISTER_BUILDING_TYPE), F.col("HTYPE_CODE")),
@@ -149,8 +157,11 @@ def with_register_ids(persons: DataFrame, master: DataFrame) -> DataFrame:
                                  ["HOUSE_ID", "position"])
 
 
-def to_master_layout(persons: DataFrame) -> DataFrame:
-    """Register persons as master rows: mapped names, missing columns null, text cut to width."""
+def to_master_layout(persons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Register persons as master rows: mapped names, missing columns null, text cut to width.
+
+    Columns of ``keep`` follow the master columns unchanged.
+    """
     mapped = persons.withColumns({
         "ProvName": F.col("CC_NAME"), "DistName": F.col("AA_NAME"), "SubDistName": F.col("TT_NAME"),
         "VilName": F.col("MM_NAME"), "RoadName": F.col("THANON"), "AlleyWayName": F.col("TROK"),
@@ -164,7 +175,7 @@ def to_master_layout(persons: DataFrame) -> DataFrame:
             width = MASTER_WIDTHS.get(name, DEFAULT_TEXT_WIDTH)
             value = F.substring(value.cast("string"), 1, width)
         columns.append(value.cast(field.dataType).alias(name))
-    return mapped.select(*columns)
+    return mapped.select(*columns, *keep)
 
 
 # --- jobs ---------------------------------------------------------------------
@@ -245,43 +256,36 @@ def sequential_register_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_register_ids(register_persons(register, master), master).select("HOUSE_ID", "position", "IDEN")
 
 
-TOP_UP_COLUMNS = (
-    "IDEN", "ProvCode", "DistCode", "SubDistCode", "VilCode", "HouseNumber", "Sex",
-    "NationalityNumeric", "Residing", "BuildingType", "DataSources",
-)
-
-
 def register_top_up_rows(register: DataFrame, master: DataFrame) -> DataFrame:
     """Register persons missing from ``master``, as full master rows with new ids."""
-    rows = to_master_layout(with_register_ids(register_persons(register, master), master))
-    return rows.withColumn("BuildingType", normalize_code("BuildingType", 2))
+    return to_master_layout(with_register_ids(register_persons(register, master), master))
 
 
 def top_up_from_register(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register persons missing from the master, with new ids, address, sex and nationality."""
-    register, master = _tables(spark, base_dir)
-    return register_top_up_rows(register, master).select(*TOP_UP_COLUMNS)
+    """Register persons missing from the master, as master rows with new ids."""
+    return register_top_up_rows(*_tables(spark, base_dir))
 
 
-def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Append register persons to a master copy at ``target``; a rerun adds nothing.
+def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str, ledger: str | None = None) -> DataFrame:
+    """Append register persons to the master rows at ``target``; a rerun adds nothing.
 
-    The register rows already applied are recorded beside the target, so
-    dwellings whose address can never match (no house number) are not added twice.
+    Written rows carry the dwelling's ``HOUSE_ID`` as one more column. A dwelling found there is
+    not applied again, even if its address can never match (no house number), and a stop
+    cannot separate the rows from that record.
     """
-    from popsift.sources import sinks
-
+    started = time.monotonic()
     register, master = _tables(spark, base_dir)
-    applied_path = target.rstrip("/") + "_applied_register_rows"
-    applied = sinks.read_target(spark, applied_path, register.select("HOUSE_ID").schema)
-    existing = sinks.read_target(spark, target, MASTER_RECORD)
-    current = master.unionByName(existing)
-    fresh = register.join(applied, ["HOUSE_ID"], "left_anti")
+    written = sinks.read_target(spark, target, T.StructType([*MASTER_RECORD.fields, register.schema["HOUSE_ID"]]))
+    current = master.unionByName(written.select(*master.columns))
+    fresh = register.join(written.select("HOUSE_ID").distinct(), ["HOUSE_ID"], "left_anti")
     persons = with_register_ids(register_persons(fresh, current), current)
-    staged = cut_lineage(persons)
-    to_master_layout(staged).write.mode("append").partitionBy("ProvCode").parquet(target)
-    staged.select("HOUSE_ID").distinct().write.mode("append").parquet(applied_path)
-    return to_master_layout(staged)
+    added = cut_lineage(to_master_layout(persons, keep=["HOUSE_ID"]))
+    added.write.mode("append").partitionBy("ProvCode").parquet(target)
+    if ledger:
+        record_run(spark, ledger, "top_up_from_register", {
+            "read": local_codes(register), "reference": master, "dwellings": local_codes(register.where(is_dwelling())),
+            "new_addresses": new_dwellings(fresh, master), "written": added}, started)
+    return added.drop("HOUSE_ID")
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------
@@ -432,10 +436,25 @@ SEQUENTIAL_REGISTER_IDS_SQL = f"""
 WITH {_new_person_rows_sql()}
 SELECT HOUSE_ID, position, IDEN FROM numbered"""
 
-TOP_UP_FROM_REGISTER_SQL = f"""
-WITH {_new_person_rows_sql()}
-SELECT IDEN, k_prov AS ProvCode, k_dist AS DistCode, k_sub AS SubDistCode, k_vil AS VilCode,
-       substr(k_house, 1, {MASTER_WIDTHS['HouseNumber']}) AS HouseNumber, {_SQL_SEX} AS Sex,
-       {_SQL_NATIONALITY} AS NationalityNumeric, CASE WHEN TOTAL_MEMBERS > 0 THEN '1' END AS Residing,
-       {_sql_code_map('HTYPE_CODE', REGISTER_BUILDING_TYPE)} AS BuildingType, '{SOURCE_REGISTER}' AS DataSources
-FROM numbered"""
+
+def _top_up_sql() -> str:
+    """All master columns of the new persons; those the register cannot fill are null."""
+    region = _sql_region()
+    names = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in REGION_NAMES.items())
+    values = {
+        "IDEN": "IDEN", "EA_Code_15": _SQL_SYNTHETIC_EA, "NsoBuilding_No": "NsoBuilding_No", "RegCode": region,
+        "RegName": f"CASE {region} {names} END", "ProvCode": "k_prov", "ProvName": "CC_NAME", "DistCode": "k_dist",
+        "DistName": "AA_NAME", "SubDistCode": "k_sub", "SubDistName": "TT_NAME", "AreaCode": _sql_area(),
+        "AreaName": _sql_area(label=True), "VilCode": "k_vil", "VilName": "MM_NAME", "HouseNumber": "k_house",
+        "RoadName": "THANON", "AlleyWayName": "TROK", "AlleyName": "SOI",
+        "BuildingType": _sql_code_map("HTYPE_CODE", REGISTER_BUILDING_TYPE),
+        "Residing": "CASE WHEN TOTAL_MEMBERS > 0 THEN '1' END",
+        "HouseholdEnumeration": f"CASE WHEN TOTAL_MEMBERS > 0 THEN '{OCCUPIED}' ELSE '{VACANT}' END",
+        "Sex": _SQL_SEX, "NationalityNumeric": _SQL_NATIONALITY, "DataSources": f"'{SOURCE_REGISTER}'",
+    }
+    columns = [f"substr(CAST({values[name]} AS VARCHAR), 1, {MASTER_WIDTHS.get(name, DEFAULT_TEXT_WIDTH)}) AS {name}"
+               if name in values else f"NULL AS {name}" for name in MASTER_RECORD.names]
+    return f"WITH {_new_person_rows_sql()}\nSELECT {', '.join(columns)} FROM numbered"
+
+
+TOP_UP_FROM_REGISTER_SQL = _top_up_sql()

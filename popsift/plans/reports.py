@@ -18,9 +18,11 @@ def source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: persons from the field master, online additions, register and survey top-ups."""
     master = read_table(spark, base_dir, "master_record").select("ProvCode", F.lit("master").alias("source"))
     online = online_jobs.reconcile_online(spark, base_dir).select("ProvCode", F.lit("online_new").alias("source"))
-    register = register_jobs.top_up_from_register(spark, base_dir).select(
+    persons = read_table(spark, base_dir, "master_record")
+    register = register_jobs.register_persons(read_table(spark, base_dir, "house_register"), persons).select(
         "ProvCode", F.lit("register_new").alias("source"))
-    survey = survey_jobs.top_up_from_survey(spark, base_dir).select("ProvCode", F.lit("survey_new").alias("source"))
+    survey = survey_jobs.admitted_rows(read_table(spark, base_dir, "supp_survey"), persons).select(
+        "ProvCode", F.lit("survey_new").alias("source"))
     rows = master.unionByName(online).unionByName(register).unionByName(survey)
     sources = ["master", "online_new", "register_new", "survey_new"]
     return rows.groupBy("ProvCode").agg(*[F.count_if(F.col("source") == s).alias(s) for s in sources])

@@ -124,6 +124,12 @@ REGION_RANGES = (
     (50, 58, "6"), (60, 67, "6"),
 )
 
+# Region code -> region name on register rows.
+REGION_NAMES = {
+    "0": "กรุงเทพมหานคร", "1": "ภาคกลาง", "2": "ภาคใต้", "3": "ภาคใต้ชายแดน", "4": "ภาคตะวันออก",
+    "5": "ภาคตะวันออกเฉียงเหนือ", "6": "ภาคเหนือ",
+}
+
 # Registration office name fragments -> area code and label. The non-municipal
 # rule is tested first, so a name holding both fragments is non-municipal.
 AREA_CLASS_RULES = (

@@ -20,16 +20,16 @@ from popsift.session import cut_lineage
 BOM = "﻿"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
 
-def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_target(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The current content of a target folder, or an empty frame if it does not exist yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -50,19 +50,17 @@ def append_if_absent(df: DataFrame, path: str, partition: str = "ProvCode") -> D
     Rerunning with the same input writes nothing. The written provinces
     replace any leftover partial folder of the same province.
     """
-    spark = df.sparkSession
-    target = read_target(spark, path, df.schema)
-    new_rows = rows_for_new_provinces(df, target, partition)
-    # Materialise the selection before writing: the target is both read (for
-    # the guard) and written by this job.
-    staged = cut_lineage(new_rows)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (staged.write.mode("overwrite").partitionBy(partition).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return staged
+    # The target is read for the guard and then written, so only its list of provinces is kept.
+    present = cut_lineage(provinces_present(read_target(df.sparkSession, path, df.schema), partition))
+    new_rows = rows_for_new_provinces(df, present, partition)
+    overwrite_partitions(new_rows, path, partition)
+    return new_rows
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Write ``df``, replacing the partitions it has rows for and no others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
 
 
 def publish_to_targets(df: DataFrame, paths: Sequence[str], partition: str = "ProvCode") -> dict[str, DataFrame]:

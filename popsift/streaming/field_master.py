@@ -56,12 +56,6 @@ def prepare_units(spark: SparkSession, static: dict[str, DataFrame], store: str)
     return raw.columns
 
 
-def in_master_layout(df: DataFrame) -> DataFrame:
-    """The 54 master columns; columns the frame lacks are null."""
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in MASTER_RECORD.fields])
-
-
 def _numbered(rows: DataFrame, used: DataFrame) -> DataFrame:
     """IDEN = area code + scrambled (numbers already used in the area + a number unique in the area)."""
     keyed = rows.withColumn("_prefix", F.coalesce(F.col("EA_Code_15"), F.lit("")))
@@ -90,7 +84,7 @@ def process_batch(persons: DataFrame, batch_id: int, store: str, parent_columns:
     rows = rows.persist()
     try:
         used = _counters(spark, store, batch_id)
-        out = in_master_layout(_numbered(rows, used))
+        out = fo.in_master_layout(_numbered(rows, used))
         bt.write_batch(out, paths["rows"], batch_id)
         added = (rows.groupBy(F.coalesce(F.col("EA_Code_15"), F.lit("")).alias("_prefix"))
                  .agg(F.count(F.lit(1)).alias("used")))
@@ -130,5 +124,5 @@ def master_view(spark: SparkSession, store: str) -> DataFrame:
     units = spark.read.parquet(paths["units"])
     seen = rows.where(~is_empty("Household_No")).select("Building_No", "Household_No").distinct()
     empty_units = units.join(seen, ["Building_No", "Household_No"], "left_anti")
-    placeholders = in_master_layout(_numbered(empty_units, _counters(spark, store, None)))
+    placeholders = fo.in_master_layout(_numbered(empty_units, _counters(spark, store, None)))
     return rows.unionByName(placeholders)
