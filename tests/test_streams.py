@@ -11,12 +11,13 @@ import tempfile
 import pytest
 
 from popsift.operators.field import join_households
+from popsift.plans import dedup as dedup_jobs
 from popsift.plans import master as master_jobs
 from popsift.plans import online as online_jobs
 from popsift.plans import register as register_jobs
 from popsift.plans.streams import FIELD_STATIC
 from popsift.sources.tables import read_table
-from popsift.streaming import additions, field_master
+from popsift.streaming import additions, field_master, survivors
 
 FIXED = ["EA_Code_15", "Building_No", "Household_No", "Population_No", "ProvCode", "ProvName", "RegName",
          "AreaCode", "VilCode", "VilName", "FirstName", "LastName", "DataSources"]
@@ -103,6 +104,18 @@ def test_online_additions_stream_equals_batch_reconcile(spark, odd_dir, scratch)
     _same_rows(streamed, expected, ["IDEN", "ProvCode", "FirstName", "LastName"])
 
 
+def test_online_survivor_stream_equals_batch_deduplication_across_restart(spark, odd_dir, scratch):
+    files = _split(spark, odd_dir, "online_response", 2)
+    source, store, checkpoint = scratch + "/in", scratch + "/store", scratch + "/progress"
+    _feed(files[:1], source)
+    survivors.start(spark, source, store, checkpoint).awaitTermination()
+    _forget_last_commit(checkpoint)
+    _feed(files[1:], source)
+    survivors.start(spark, source, store, checkpoint).awaitTermination()
+    _same_rows(survivors.current_survivors(spark, store), dedup_jobs.dedup_online(spark, odd_dir),
+               ["IDEN", "Household_No", "ProvCode", "BuildingType", "Residing"])
+
+
 def test_register_stream_in_one_batch_equals_top_up_of_distinct_dwellings(spark, odd_dir, scratch):
     master = read_table(spark, odd_dir, "master_record")
     register = read_table(spark, odd_dir, "house_register")
