@@ -212,6 +212,82 @@ def test_licenses(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+BSD_TEXT = """Copyright (c) 2020, A. Writer
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+APACHE_TEXT = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+GPL_TEXT = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+
+
+def test_licenses_across_lines_and_in_longer_sentences(spark):
+    texts = {
+        "MIT": [MIT_TEXT, " ".join(MIT_TEXT.split()), "This project is released under the MIT License.",
+                "It is licensed under the MIT License - see the [LICENSE](LICENSE) file for details."],
+        "BSD": [BSD_TEXT, " ".join(BSD_TEXT.split()), "All of the code here is released under the BSD License, as before."],
+        "Apache": [APACHE_TEXT, " ".join(APACHE_TEXT.split()), "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n"
+                   "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n1. Definitions."],
+        "GPL": [GPL_TEXT, " ".join(GPL_TEXT.split())],
+        "LGPL": [GPL_TEXT.replace("GNU General", "GNU Lesser General")],
+        "CC BY-NC": ["The photos in this work are licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License."],
+        None: ["Released under the License.", "It is compatible with the GNU Lesser General Public License.",
+               'subject to the terms of the Common License (the "License"). You may not use this file except in compliance with the License.'],
+    }
+    rows = [(name, text) for name, some in texts.items() for text in some]
+    found = license_scan.find_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(rows) if name]
+    assert all(r.text in rows[r.doc_id][1] for r in found)
+    both = "The code is released under the MIT License and the text is licensed under CC BY-SA 4.0."
+    found = license_scan.find_licenses(spark.createDataFrame([(1, both)], "doc_id long, text string")).collect()
+    assert [r.license for r in found] == ["MIT", "CC BY-SA"]
+
+
 def test_languages_on_held_out_documents(spark, medium_dir, docs, nothing):
     table = spark.read.parquet(f"{medium_dir}/documents.parquet").where("text is not null and lang is not null")
     rows = language_id.identify_languages(table.where("doc_id % 4 = 2"), table.where("doc_id % 4 != 2")).collect()
