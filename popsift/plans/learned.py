@@ -8,6 +8,8 @@ all rows; nothing is collected to the driver except the fitted model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from popsift.functions.birth import MAX_PLAUSIBLE_AGE, UNKNOWN_YEAR, parse_age
 from popsift.functions.text import is_blank, is_empty, normalize_code, parse_integer, strip_ws
+from popsift.operators.ids import positions
 from popsift.plans.reports import first_members
 from popsift.presets import ADDRESS_KEY, CENSUS_YEAR, DEDUP_KEY, QUESTIONS
 from popsift.session import cut_lineage
@@ -145,12 +148,22 @@ def learned_age_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- duplicate households -------------------------------------------------------------
 
-# Blocks that propose candidate pairs: the same building address, or the same
-# first-member name, within a province.
+# Blocks that propose candidate pairs within a province. The narrow ones leave out what may be written
+# differently, so that two spellings of one household meet even where its name or address is common.
 BLOCKS = {
     "address": ("EA_Code_15", "HouseNumber", "RoomNumber"),
+    "house": ("EA_Code_15", "HouseNumber"),
     "name": ("FirstName", "LastName"),
+    "name_in_area": ("EA_Code_15", "FirstName", "LastName"),
+    "name_and_year": ("FirstName", "LastName", "YearOfBirth"),
+    "name_and_house_number": ("FirstName", "LastName", "HouseNumber"),
+    "first_name_in_house": ("EA_Code_15", "HouseNumber", "FirstName"),
+    "last_name_in_house": ("EA_Code_15", "HouseNumber", "LastName"),
+    "first_name_and_year_in_area": ("EA_Code_15", "FirstName", "YearOfBirth"),
+    "last_name_and_year_in_area": ("EA_Code_15", "LastName", "YearOfBirth"),
 }
+# Within a block, households stand in this order; like ones are near each other.
+BLOCK_ORDER = ("EA_Code_15", "HouseNumber", "RoomNumber", "LastName", "FirstName", "YearOfBirth")
 PAIR_FEATURES = (*[f"same_{c}" for c in ADDRESS_KEY], "first_name_distance", "last_name_distance",
                  "same_year", "year_gap", "size_gap")
 
@@ -163,31 +176,36 @@ def household_summaries(master: DataFrame) -> DataFrame:
     return households.join(sizes, ["ProvCode", "Household_No"], "inner")
 
 
-def candidate_pairs(households: DataFrame) -> DataFrame:
-    """Each household paired with the anchor (smallest id) of every block it shares.
+def block_members(households: DataFrame) -> DataFrame:
+    """Each household once for every block it shares with others, with the block's smallest id and size.
+
+    Besides ``BLOCKS``, households with the same duplicate key, nulls equal, form a block.
+    """
+    keys = [F.when(reduce(Column.__and__, [~is_empty(c) for c in cols]), F.struct(F.lit(block).alias("block"), F.to_json(F.struct(*cols)).alias("key")))
+            for block, cols in BLOCKS.items()]
+    keys.append(F.struct(F.lit("all").alias("block"), F.to_json(F.struct(*DEDUP_KEY), {"ignoreNullFields": "false"}).alias("key")))
+    members = households.select("ProvCode", "Household_No", *BLOCK_ORDER, F.explode(F.array_compact(F.array(*keys))).alias("in"))
+    members = members.select("ProvCode", "in.block", "in.key", "Household_No", *BLOCK_ORDER)
+    sizes = members.groupBy("ProvCode", "block", "key").agg(F.min("Household_No").alias("anchor"), F.count("*").alias("members"))
+    return members.join(sizes.where("members > 1"), ["ProvCode", "block", "key"])
+
+
+def candidate_pairs(households: DataFrame, reach: int = 3) -> DataFrame:
+    """Each household paired with the anchor (smallest id) of every block it shares and with the next ``reach`` there.
 
-    A block of n households gives n-1 pairs, never all n*(n-1)/2, so a huge
-    block costs no more than its size; the anchor of a block is found by an
-    aggregation. Pairs proposed by both blocks are kept once.
+    Small blocks are thereby compared in full, and the pairs of a large one grow with its size, never with
+    the square of it. Anchors are found by an aggregation and neighbours by a range-partitioned sort,
+    so no task holds a whole block. Pairs proposed more than once are kept once.
     """
-    pairs = None
-    for block, cols in BLOCKS.items():
-        present = None
-        for c in cols:
-            ok = F.col(c).isNotNull() & (F.col(c) != "")
-            present = ok if present is None else present & ok
-        members = households.where(present)
-        anchors = members.groupBy("ProvCode", *cols).agg(F.min("Household_No").alias("anchor"))
-        p = (members.join(anchors, ["ProvCode", *cols], "inner")
-             .where(F.col("Household_No") != F.col("anchor"))
-             .select("ProvCode", F.col("anchor").alias("household_a"), F.col("Household_No").alias("household_b")))
-        pairs = p if pairs is None else pairs.unionByName(p)
-    # Households with the same duplicate key, nulls equal, are always paired with their anchor.
-    keyed = households.select("ProvCode", "Household_No", F.to_json(F.struct(*DEDUP_KEY), {"ignoreNullFields": "false"}).alias("key"))
-    anchors = keyed.groupBy("ProvCode", "key").agg(F.min("Household_No").alias("anchor"))
-    same_key = (keyed.join(anchors, ["ProvCode", "key"]).where(F.col("Household_No") != F.col("anchor"))
-                .select("ProvCode", F.col("anchor").alias("household_a"), F.col("Household_No").alias("household_b")))
-    return pairs.unionByName(same_key).distinct()
+    members = cut_lineage(block_members(households))
+    anchored = members.where(F.col("Household_No") != F.col("anchor")).select(
+        "ProvCode", F.col("anchor").alias("household_a"), F.col("Household_No").alias("household_b"))
+    block = ["ProvCode", "block", "key"]
+    placed = positions(members.where("members > 2"), [], [*block, *BLOCK_ORDER, "Household_No"]).select(*block, "position", "Household_No")
+    following = placed.withColumn("position", F.explode(F.array(*[F.col("position") + k for k in range(1, reach + 1)])))
+    near = following.join(placed.withColumnRenamed("Household_No", "other"), [*block, "position"]).select(
+        "ProvCode", F.least("Household_No", "other").alias("household_a"), F.greatest("Household_No", "other").alias("household_b"))
+    return anchored.unionByName(near).distinct()
 
 
 def pair_features(pairs: DataFrame, households: DataFrame) -> DataFrame:

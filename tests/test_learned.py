@@ -61,3 +61,22 @@ def test_matcher_separates_rule_matches_on_held_out_pairs(spark, medium_dir):
     assert total > 0
     assert correct >= majority
     assert correct / total >= 0.9
+
+
+def test_misspelt_duplicates_with_common_names_become_pairs(spark, medium_dir):
+    """One province, 25 names in all; every tenth household has a made-up copy with one field written differently."""
+    number = F.pmod(F.xxhash64("Household_No"), F.lit(1000))
+    households = learned.household_summaries(read_table(spark, medium_dir, "master_record")).where("HouseNumber is not null").withColumns({
+        "ProvCode": F.lit("10"), "FirstName": F.concat(F.lit("Anna"), number % 5), "LastName": F.concat(F.lit("Berg"), (number / 5).cast("int") % 5)})
+    field = (number / 10).cast("int") % 3
+    copies = households.where(number % 10 == 0).withColumns({
+        "original": F.col("Household_No"), "Household_No": F.concat(F.lit("~"), "Household_No"),
+        "HouseNumber": F.when(field == 0, F.concat("HouseNumber", F.lit("/1"))).otherwise(F.col("HouseNumber")),
+        "FirstName": F.when(field == 1, F.lit("Ana")).otherwise(F.col("FirstName")),
+        "LastName": F.when(field == 2, F.lit("Brg")).otherwise(F.col("LastName"))})
+    everyone = households.unionByName(copies.drop("original")).localCheckpoint()
+    pairs = learned.candidate_pairs(everyone).localCheckpoint()
+    planted = copies.select(F.col("original").alias("household_a"), F.col("Household_No").alias("household_b")).localCheckpoint()
+    assert planted.count() > 50
+    assert planted.join(pairs, ["household_a", "household_b"], "left_anti").count() <= 0.02 * planted.count()
+    assert pairs.count() <= len(learned.BLOCKS) * everyone.count()
