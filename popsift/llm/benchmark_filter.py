@@ -22,11 +22,15 @@ LANES = 0x0001000100010001
 
 
 def _with_runs(texts: DataFrame, *kept: str | Column) -> DataFrame:
-    """Adds ``runs``: a hash of every five consecutive words, in lower case and without punctuation."""
+    """Adds ``runs``: a hash of every five consecutive words, in lower case and without punctuation.
+
+    The words of a shorter text are its only run.
+    """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     places = F.when(F.size("words") >= RUN, F.sequence(F.lit(0), F.size("words") - RUN))
     return (texts.select(*kept, words.alias("words"))
-            .withColumn("runs", F.transform(places, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(RUN)])))
+            .withColumn("runs", F.coalesce(F.transform(places, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(RUN)])),
+                                           F.when(F.size("words") > 0, F.array(F.xxhash64(F.size("words"), "words")))))
             .drop("words"))
 
 
@@ -56,7 +60,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.8
 
     Returns ``doc_id, text_key`` (a hash of the text), ``item_id, first_word, similarity``: the most
     similar window for each document text and item. Similarity is the weighted Jaccard similarity of
-    five-word runs. Null texts, and texts or items of fewer than five words, match nothing.
+    five-word runs. An item of fewer than five words matches only documents of the same words. Texts without words match nothing.
     A document shorter than an item is compared as a whole.
     """
     items = cut_lineage(_with_runs(benchmark, "item_id").where(F.col("runs").isNotNull())

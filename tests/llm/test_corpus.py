@@ -181,6 +181,14 @@ def test_benchmark_passages_are_found_and_only_those(spark, docs, nothing):
     assert benchmark_filter.benchmark_passages(nothing, benchmark).count() == 0
 
 
+def test_short_benchmark_items_match_equal_documents(spark):
+    benchmark = spark.createDataFrame([(0, "Who wrote Faust?"), (1, "?!"), (2, "Name a river.")], "item_id long, text string")
+    texts = ["who wrote faust", "Who wrote it?", "Who wrote Faust? Goethe wrote it.", "wrote Faust", "...", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.similarity) for r in benchmark_filter.benchmark_passages(table, benchmark).collect()] == [(0, 0, 1.0)]
+    assert sorted(r.doc_id for r in benchmark_filter.without_benchmark(table, benchmark).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_token_shards_round_trip(spark, docs, nothing, tmp_path):
     import base64
 
