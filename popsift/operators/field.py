@@ -50,17 +50,57 @@ def approved_areas(control: DataFrame, key: str = "EA_CODE_15",
     return unique_areas(control, key, columns).where(F.col("ApproveStatusProv") == "Y")
 
 
-def join_households(building: DataFrame, household: DataFrame,
-                    household_prefix: str = "Household_") -> DataFrame:
+def crowded_parents(children: DataFrame, keys: Sequence[str], least: int) -> dict[str, int]:
+    """Parents with more than two tasks' fair share of all children (and more than ``least``), with the tasks they call for.
+
+    A frequency sketch finds them in one pass over the key columns, so there are at most half as many as tasks.
+    Parents are named by :func:`joint_key`.
+    """
+    tasks = int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = F.expr(f"approx_top_k(_key, {tasks}, {min(16 * tasks + 100, 1_000_000)})")
+    rows, top = children.select(joint_key(keys).alias("_key")).agg(F.count(F.lit(1)), sketch).first()
+    return {item: -(-count * tasks // rows) for item, count in top or [] if count > max(2 * rows / tasks, least)}
+
+
+def joint_key(keys: Sequence[str]) -> Column:
+    """One text for several key columns, different for different keys."""
+    return F.concat_ws("\u0001", *[F.col(k) for k in keys])
+
+
+def left_join_children(parents: DataFrame, children: DataFrame, keys: dict[str, str], least: int = 100_000) -> DataFrame:
+    """Parents with their children; a parent without any stays as one row with null child columns.
+
+    ``keys`` maps parent columns to child columns, and child keys are never null. Both sides are read once. The
+    children of a crowded parent (see :func:`crowded_parents`) are dealt out over several tasks, each of which
+    gets a copy of the parent. A crowded parent has children, so its copies without any are dropped.
+    """
+    cond = F.lit(True)
+    crowded = crowded_parents(children, list(keys.values()), least)
+    if crowded:
+        parts = F.broadcast(children.sparkSession.createDataFrame(list(crowded.items()), "_crowded string, _parts long"))
+        parents = (parents.join(parts, joint_key(list(keys)) == F.col("_crowded"), "left")
+                   .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_parts") - 1, F.lit(0))))))
+        dealt = F.pmod(F.xxhash64(*children.columns), F.coalesce("_parts", F.lit(1)))
+        children = (children.join(parts, joint_key(list(keys.values())) == F.col("_crowded"), "left")
+                    .withColumn("_child_part", dealt).drop("_crowded", "_parts"))
+        cond = F.col("_part") == F.col("_child_part")
+    for parent_key, child_key in keys.items():
+        cond = cond & (parents[parent_key] == children[child_key])
+    joined = parents.join(children, cond, "left")
+    if crowded:
+        joined = joined.where(F.col("_crowded").isNull() | F.col("_child_part").isNotNull()).drop(
+            "_crowded", "_parts", "_part", "_child_part")
+    return joined
+
+
+def join_households(building: DataFrame, household: DataFrame, household_prefix: str = "Household_",
+                    least: int = 100_000) -> DataFrame:
     """Buildings with their households: one row per household, plus one row per
     building without households (household columns null).
 
     Households join on ``Building_No``; a null or '' key never matches. Household
     columns that clash with building columns get ``household_prefix``; the
-    household's own ``Household_No`` keeps its name. The match is an inner join
-    plus an anti join for childless buildings, so a building with very many
-    households can be split across tasks by adaptive skew handling (a left
-    outer join may only split its left side).
+    household's own ``Household_No`` keeps its name.
     """
     b_cols = set(building.columns)
 
@@ -71,14 +111,11 @@ def join_households(building: DataFrame, household: DataFrame,
 
     hh = household.where(~is_empty("Building_No"))
     hh = hh.select(*[F.col(c).alias(household_name(c)) for c in hh.columns])
-    matched = building.join(hh, building["Building_No"] == hh["_hh_building"], "inner").drop("_hh_building")
-    parents = hh.select(F.col("_hh_building").alias("Building_No"))
-    childless = building.join(parents, ["Building_No"], "left_anti")
-    return matched.unionByName(childless, allowMissingColumns=True).select(*matched.columns)
+    return left_join_children(building, hh, {"Building_No": "_hh_building"}, least).drop("_hh_building")
 
 
-def join_persons(units: DataFrame, person: DataFrame, how: str = "left",
-                 person_prefix: str = "Population_", parent_columns: Sequence[str] | None = None) -> DataFrame:
+def join_persons(units: DataFrame, person: DataFrame, how: str = "left", person_prefix: str = "Population_",
+                 parent_columns: Sequence[str] | None = None, least: int = 100_000) -> DataFrame:
     """Units (building-household rows) with their persons.
 
     Persons join on (``Building_No``, ``Household_No``); null or '' keys never
@@ -98,19 +135,13 @@ def join_persons(units: DataFrame, person: DataFrame, how: str = "left",
     pp = pp.select(*[F.col(c).alias(person_name(c)) for c in pp.columns])
     pb, ph = person_prefix + "Building_No", person_prefix + "Household_No"
     if how == "inner":
-        cond = (units["Building_No"] == pp[pb]) & (units["Household_No"] == pp[ph])
-        return units.join(pp, cond, "inner")
-    # Left join written as inner join plus units without persons, so a
-    # household with very many persons can be split across tasks.
-    matched = units.join(pp, (units["Building_No"] == pp[pb]) & (units["Household_No"] == pp[ph]), "inner")
-    keys = pp.select(F.col(pb).alias("_pb"), F.col(ph).alias("_ph"))
-    empty = units.join(keys, (units["Building_No"] == keys["_pb"]) & (units["Household_No"] == keys["_ph"]),
-                       "left_anti")
-    return matched.unionByName(empty, allowMissingColumns=True).select(*matched.columns)
+        return units.join(pp, (units["Building_No"] == pp[pb]) & (units["Household_No"] == pp[ph]), "inner")
+    return left_join_children(units, pp, {"Building_No": pb, "Household_No": ph}, least)
 
 
 def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFrame,
-                      household_prefix: str = "Household_", person_prefix: str = "Population_") -> DataFrame:
+                      household_prefix: str = "Household_", person_prefix: str = "Population_",
+                      least: int = 100_000) -> DataFrame:
     """One row per person, plus one row per building without households and per
     household without persons.
 
@@ -118,10 +149,12 @@ def flatten_hierarchy(building: DataFrame, household: DataFrame, person: DataFra
     (``Building_No``, ``Household_No``). Null or '' keys never match, so such
     children vanish with the other orphans. Household and person columns that
     clash with building columns get a level prefix; the join keys keep the
-    parent's name and the children's ids keep their own names.
+    parent's name and the children's ids keep their own names. Each table is read
+    once; a parent with more than ``least`` children and more than a task's share of them
+    is split over several tasks.
     """
-    units = join_households(building, household, household_prefix)
-    return join_persons(units, person, "left", person_prefix)
+    units = join_households(building, household, household_prefix, least)
+    return join_persons(units, person, "left", person_prefix, least=least)
 
 
 def attach_areas(df: DataFrame, areas: DataFrame, how: str = "left",

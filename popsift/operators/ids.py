@@ -140,63 +140,88 @@ def taken_suffixes(existing: DataFrame, digits: int, column: str = "IDEN") -> Da
                     tail.alias("_suffix")))
 
 
-def kth_free_numbers(rows: DataFrame, taken: DataFrame, name: str = "_free") -> DataFrame:
-    """Adds, to each row with rank ``_k`` in its ``_prefix``, the k-th smallest
-    positive number not in ``taken`` (columns ``_prefix``, ``_t``) for that prefix.
-
-    With taken numbers t_1 < t_2 < ... per prefix, g_i = t_i - i counts the free
-    numbers below t_i. Merging rows (value k) and taken entries (value g_i) in
-    ascending order, with a row before an equal taken entry, the row's position
-    in the merged order is its k-th free number.
+def free_numbers(needed: DataFrame, taken: DataFrame, block: int = 1_000) -> DataFrame:
+    """``_prefix, _k, _free``: for each prefix its ``_needed`` smallest positive numbers not in ``taken`` (``_prefix, _t``).
+
+    Taken numbers are gathered in blocks of ``block`` numbers. Running totals over the blocks tell how many free numbers lie
+    before each one, so only the blocks that hold wanted numbers are opened. Existing ids are neither
+    sorted nor moved as rows: they only fill their block's set.
+    """
+    used = (taken.join(needed.select("_prefix"), ["_prefix"], "left_semi").where(F.col("_t") > 0)
+            .groupBy("_prefix", F.expr(f"(_t - 1) div {block}").alias("_block")).agg(F.collect_set("_t").alias("_used")))
+    totals = used.groupBy("_prefix").agg(F.sum(F.size("_used")).alias("_taken"))
+    # The k-th free number is at most k plus the count of taken ones.
+    last = F.expr(f"(_needed + coalesce(_taken, 0) - 1) div {block}")
+    blocks = (needed.join(totals, ["_prefix"], "left")
+              .select("_prefix", "_needed", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_block"))
+              .join(used, ["_prefix", "_block"], "left")
+              .withColumn("_used", F.coalesce("_used", F.array().cast("array<bigint>"))))
+    earlier = Window.partitionBy("_prefix").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = blocks.withColumn("_before", F.coalesce(F.sum(block - F.size("_used")).over(earlier), F.lit(0)))
+    first = F.col("_block") * block + 1
+    numbers = F.array_except(F.sequence(first, first + block - 1), "_used")
+    return (opened.where(F.col("_before") < F.col("_needed"))
+            .select("_prefix", "_needed", "_before", F.posexplode(numbers).alias("_at", "_free"))
+            .select("_prefix", (F.col("_before") + F.col("_at") + 1).alias("_k"), "_free", "_needed")
+            .where(F.col("_k") <= F.col("_needed")).drop("_needed"))
+
+
+def with_free_numbers(rows: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Adds ``_free``: rows of a ``_prefix``, in order of ``key``, get its smallest numbers not in ``taken``.
+
+    Only the prefix and the key are sorted and numbered; the numbers are then joined to the rows. Rows that
+    agree in the key must be copies of each other, and each of them gets a number.
     """
-    used = taken.select("_prefix", "_t").distinct()
-    used = used.join(rows.select("_prefix").distinct(), ["_prefix"], "left_semi")
-    used = positions(used, ["_prefix"], ["_t"], name="_i")
-    merged = (rows.withColumns({"_v": F.col("_k"), "_kind": F.lit(0)})
-              .unionByName(used.select("_prefix", (F.col("_t") - F.col("_i")).alias("_v"),
-                                       F.lit(1).alias("_kind")), allowMissingColumns=True))
-    placed = positions(merged, ["_prefix"], ["_v", "_kind", "_k"], name=name)
-    return placed.where(F.col("_kind") == 0).drop("_v", "_kind")
-
-
-def assign_sequential_ids(df: DataFrame, existing: DataFrame, prefix: str | Column,
-                          order: Sequence[str | Column], digits: int = 8, name: str = "IDEN",
-                          existing_column: str = "IDEN") -> DataFrame:
+    group = ["_prefix", *key]
+    copies = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
+    single = copies.select(*group, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    placed = cut_lineage(positions(single, ["_prefix"], [*key, "_copy"], name="_k"))
+    needed = placed.groupBy("_prefix").agg(F.max("_k").alias("_needed"))
+    numbers = placed.join(free_numbers(needed, taken), ["_prefix", "_k"]).select(
+        *[F.col(c).alias("_n_" + c) for c in (*group, "_copy")], "_free")
+    same_key = Window.partitionBy(*group).orderBy(F.lit(0))
+    counted = rows.withColumn("_copy", F.row_number().over(same_key))
+    cond = counted["_copy"] == numbers["_n__copy"]
+    for c in group:
+        cond = cond & counted[c].eqNullSafe(numbers["_n_" + c])
+    return counted.join(numbers, cond).drop("_copy", *[c for c in numbers.columns if c != "_free"])
+
+
+def _prefixed(df: DataFrame, prefix: str | Column) -> DataFrame:
+    return df.withColumn("_prefix", F.coalesce(F.col(prefix) if isinstance(prefix, str) else prefix, F.lit("")))
+
+
+def _checked(number: Column, most: int) -> Column:
+    return F.when(number <= most, number).otherwise(
+        F.raise_error(F.concat(F.lit("identifier space exhausted for prefix "), F.col("_prefix"))))
+
+
+def assign_sequential_ids(df: DataFrame, existing: DataFrame, prefix: str | Column, key: Sequence[str],
+                          digits: int = 8, name: str = "IDEN", existing_column: str = "IDEN") -> DataFrame:
     """Identifier = prefix + the smallest ``digits``-digit numbers from 1 not already used.
 
-    The k-th row of a prefix (in ``order``) gets the k-th free number.
+    The k-th row of a prefix, in order of ``key``, gets the k-th free number. Rows that agree in ``key`` must be copies.
     """
-    prefix_col = F.coalesce(F.col(prefix) if isinstance(prefix, str) else prefix, F.lit(""))
-    rows = positions(df.withColumn("_prefix", prefix_col), ["_prefix"], order, name="_k")
-    taken = taken_suffixes(existing, digits, existing_column).select(
-        "_prefix", F.col("_suffix").cast("long").alias("_t")).where(F.col("_t") > 0)
-    numbered = kth_free_numbers(rows, taken)
-    capacity = 10 ** digits
-    guarded = F.when(F.col("_free") < capacity, F.col("_free")).otherwise(
-        F.raise_error(F.concat(F.lit("identifier space exhausted for prefix "), F.col("_prefix"))))
-    return (numbered.withColumn(name, F.concat(F.col("_prefix"), F.lpad(guarded.cast("string"), digits, "0")))
-            .drop("_prefix", "_k", "_free"))
+    taken = taken_suffixes(existing, digits, existing_column).select("_prefix", F.col("_suffix").cast("long").alias("_t"))
+    numbered = with_free_numbers(_prefixed(df, prefix), taken, key)
+    number = _checked(F.col("_free"), 10 ** digits - 1)
+    return (numbered.withColumn(name, F.concat(F.col("_prefix"), F.lpad(number.cast("string"), digits, "0")))
+            .drop("_prefix", "_free"))
 
 
-def assign_fresh_ids(df: DataFrame, existing: DataFrame, prefix: str | Column,
-                     order: Sequence[str | Column], digits: int = 16, name: str = "IDEN",
-                     existing_column: str = "IDEN") -> DataFrame:
+def assign_fresh_ids(df: DataFrame, existing: DataFrame, prefix: str | Column, key: Sequence[str],
+                     digits: int = 16, name: str = "IDEN", existing_column: str = "IDEN") -> DataFrame:
     """Identifier = prefix + ``digits`` scrambled digits used by no existing id or other row.
 
-    Existing suffixes are mapped back through the permutation, the rows take
-    the smallest free numbers in that space, and those are permuted forward, so
-    the result is unique, avoids every existing id and is stable on a rerun.
+    Existing suffixes are mapped back through the permutation, the rows take the smallest free numbers in that space in order
+    of ``key``, and those are permuted forward, so the result is unique, avoids every existing id and is
+    stable on a rerun. Rows that agree in ``key`` must be copies.
     """
-    prefix_col = F.coalesce(F.col(prefix) if isinstance(prefix, str) else prefix, F.lit(""))
-    rows = positions(df.withColumn("_prefix", prefix_col), ["_prefix"], order, name="_k")
     taken = taken_suffixes(existing, digits, existing_column).select(
         "_prefix", (unscramble(F.col("_suffix"), digits) + 1).alias("_t"))
-    numbered = kth_free_numbers(rows, taken)
-    capacity = 10 ** digits
-    guarded = F.when(F.col("_free") <= capacity, F.col("_free") - 1).otherwise(
-        F.raise_error(F.concat(F.lit("identifier space exhausted for prefix "), F.col("_prefix"))))
-    return (numbered.withColumn(name, F.concat(F.col("_prefix"), scramble(guarded, digits)))
-            .drop("_prefix", "_k", "_free"))
+    numbered = with_free_numbers(_prefixed(df, prefix), taken, key)
+    number = _checked(F.col("_free"), 10 ** digits) - 1
+    return numbered.withColumn(name, F.concat(F.col("_prefix"), scramble(number, digits))).drop("_prefix", "_free")
 
 
 def fill_surrogate_ids(df: DataFrame, columns: Sequence[str], row_id: str = "IDEN",

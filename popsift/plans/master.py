@@ -178,9 +178,10 @@ def stage_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_new_provinces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Built master rows of the provinces the existing master does not hold yet."""
-    built = build_master_record(spark, base_dir)
+    t = _field_tables(spark, base_dir)
     master = read_table(spark, base_dir, "master_record")
-    return sinks.rows_for_new_provinces(built, master).select(
+    t["census_building"] = sinks.rows_for_new_provinces(t["census_building"], master)
+    return build_master_frame(t).select(
         "ProvCode", "Building_No", "Household_No", "Population_No")
 
 

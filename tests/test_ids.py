@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from popsift.operators.ids import assign_sequential_ids, group_numbers, positions, scramble, unscramble
+from popsift.operators.ids import assign_sequential_ids, free_numbers, group_numbers, positions, scramble, unscramble
 
 
 def _free_numbers(taken: set[int], count: int) -> list[int]:
@@ -64,3 +64,23 @@ def test_scramble_is_a_permutation_with_an_inverse(spark):
     back = df.select("id", "s", unscramble(F.col("s"), 3).alias("back")).collect()
     assert len({r.s for r in back}) == 1000
     assert all(r.back == r.id and len(r.s) == 3 for r in back)
+
+
+def test_free_numbers_are_found_across_blocks(spark):
+    rng = random.Random(4)
+    taken = {"a": set(range(1, 60)) - {7, 31}, "b": {t for t in range(1, 90) if t % 3}, "c": {500}, "unused": {1}}
+    wanted = {"a": 25, "b": 40, "c": 1, "d": 12}
+    needed = spark.createDataFrame(list(wanted.items()), "_prefix string, _needed long")
+    rows = [(p, t) for p, ts in taken.items() for t in ts] * 2 + [("a", 0), ("a", -3)]
+    rng.shuffle(rows)
+    got: dict = {}
+    for r in free_numbers(needed, spark.createDataFrame(rows, "_prefix string, _t long"), block=8).collect():
+        got.setdefault(r._prefix, []).append((r._k, r._free))
+    assert {p: sorted(v) for p, v in got.items()} == {
+        p: list(enumerate(_free_numbers(taken.get(p, set()), n), 1)) for p, n in wanted.items()}
+
+
+def test_copies_of_a_row_get_numbers_of_their_own(spark):
+    df = spark.createDataFrame([("A", 1, "x"), ("A", 1, "x"), ("A", None, "y"), ("A", 2, "z")], "prefix string, house long, name string")
+    out = assign_sequential_ids(df, spark.createDataFrame([("A00000002",)], "IDEN string"), "prefix", ["house"]).collect()
+    assert sorted((r.IDEN, r.name) for r in out) == [("A00000001", "x"), ("A00000003", "x"), ("A00000004", "z"), ("A00000005", "y")]
