@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from popsift.presets import BLANK_TOKENS
 
-# A plain decimal number with an optional exponent (no 'nan', 'inf' or type suffixes).
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with an optional exponent (no 'nan', 'inf' or type suffixes), white space around it.
+NUMBER_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def col_of(c: str | Column) -> Column:
@@ -55,9 +55,8 @@ def blank_to_null(c: str | Column, tokens: Sequence[str] = BLANK_TOKENS) -> Colu
 
 def parse_integer(c: str | Column) -> Column:
     """Trimmed text parsed as a decimal number and truncated toward zero; null if not a number."""
-    stripped = strip_ws(c)
-    number = F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
-    return F.when(F.abs(number) < 9.0e18, number.cast("long"))
+    # Each step names its input once, so expressions that use the result several times stay small.
+    return F.regexp_extract(col_of(c), NUMBER_PATTERN, 1).try_cast("double").try_cast("long")
 
 
 def pad_integer(n: Column, width: int) -> Column:
@@ -75,7 +74,8 @@ def normalize_code(c: str | Column, width: int, on_invalid: str = "keep") -> Col
 
     Trimmed numeric input is truncated toward zero and left-padded with zeros
     to ``width`` (longer values are not cut). Other input is kept unchanged
-    (``on_invalid="keep"``) or becomes zero (``on_invalid="zero"``).
+    (``on_invalid="keep"``) or becomes zero (``on_invalid="zero"``). With ``on_invalid="blank"``, null and blank
+    input become ``''`` and anything else that is no number is kept; :func:`is_bad_code` finds those values.
     """
     c = col_of(c)
     padded = pad_integer(parse_integer(c), width)
@@ -83,9 +83,21 @@ def normalize_code(c: str | Column, width: int, on_invalid: str = "keep") -> Col
         return F.coalesce(padded, c)
     if on_invalid == "zero":
         return F.coalesce(padded, F.lit("0" * width))
+    if on_invalid == "blank":
+        return F.coalesce(padded, F.when(~has_text(c), F.lit("")), c)
     raise ValueError(f"unknown policy {on_invalid!r}")
 
 
+def has_text(c: str | Column) -> Column:
+    """True for text with a character other than white space; never null."""
+    return F.coalesce(col_of(c).rlike(r"(?U)\S"), F.lit(False))
+
+
+def is_bad_code(c: str | Column) -> Column:
+    """True for text that is neither blank nor a number; never null."""
+    return has_text(c) & parse_integer(c).isNull()
+
+
 def last_digits(c: str | Column, digits: int = 2) -> Column:
     """Last ``digits`` decimal digits of a whole number, zero-padded; null stays null."""
     n = col_of(c).cast("long")
