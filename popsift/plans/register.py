@@ -267,14 +267,19 @@ def top_up_from_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_top_up_from_register(spark: SparkSession, base_dir: str, target: str, ledger: str | None = None) -> DataFrame:
-    """Append register persons to the master rows at ``target``; a rerun adds nothing.
+    """Append persons of the register table to the master rows at ``target``; a rerun adds nothing."""
+    return append_from_register(spark, *_tables(spark, base_dir), target, ledger)
+
+
+def append_from_register(spark: SparkSession, register: DataFrame, master: DataFrame, target: str,
+                         ledger: str | None = None) -> DataFrame:
+    """Append register persons that ``master`` lacks to the master rows at ``target``; returns the rows added.
 
     Written rows carry the dwelling's ``HOUSE_ID`` as one more column. A dwelling found there is
     not applied again, even if its address can never match (no house number), and a stop
     cannot separate the rows from that record.
     """
     started = time.monotonic()
-    register, master = _tables(spark, base_dir)
     written = sinks.read_target(spark, target, T.StructType([*MASTER_RECORD.fields, register.schema["HOUSE_ID"]]))
     current = master.unionByName(written.select(*master.columns))
     fresh = register.join(written.select("HOUSE_ID").distinct(), ["HOUSE_ID"], "left_anti")

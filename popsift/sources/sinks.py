@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from popsift.session import cut_lineage
-
-BOM = "﻿"
+from popsift.sources.tables import BOM
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -111,7 +110,7 @@ def export_csv(df: DataFrame, path: str, text_columns: Sequence[str] = (),
 
     ``text_columns`` are wrapped with :func:`spreadsheet_text`. With ``bom``
     the first header name carries a byte-order mark, so every file starts with
-    one and spreadsheets read it as UTF-8.
+    one and spreadsheets read it as UTF-8. Text keeps its outer spaces and line breaks.
     """
     out = df.withColumns({c: spreadsheet_text(c) for c in text_columns})
     columns = [c for c in out.columns if c != partition]
@@ -119,7 +118,8 @@ def export_csv(df: DataFrame, path: str, text_columns: Sequence[str] = (),
     out = out.select(*([partition] if partition else []),
                      F.col(first).alias((BOM if bom else "") + first), *columns[1:])
     writer = out.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
-        .option("quoteAll", False).option("escape", '"')
+        .option("quoteAll", False).option("escape", '"').option("lineSep", "\n") \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition:
         writer = writer.partitionBy(partition)
     writer.csv(path)

@@ -7,12 +7,14 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from popsift.plans import dedup, master, online, register
 from popsift.schema import MASTER_RECORD
 from popsift.sources import sinks
-from popsift.sources.tables import read_code_csv, read_table, scan_shards, table_path
+from popsift.sources.tables import read_table, read_text_csv, scan_shards, table_path
 
 
 def _scratch() -> str:
@@ -61,17 +63,28 @@ def test_spreadsheet_csv_round_trip_keeps_text_and_starts_with_bom(spark):
     assert got[2] == ("20", "007", 'say "hi"', "0")
 
 
-def test_code_csv_reads_the_same_with_and_without_bom(spark):
+def test_csv_reads_the_same_with_and_without_bom(spark):
     base = _scratch()
     text = "ProvCode,RegCode,Name\n01,0,NA\n10,,x\n"
     with open(base + "/plain.csv", "w", encoding="utf-8") as handle:
         handle.write(text)
     with open(base + "/bom.csv", "w", encoding="utf-8") as handle:
-        handle.write("﻿" + text)
-    cols = ["ProvCode", "RegCode", "Name"]
-    plain = sorted(tuple(r) for r in read_code_csv(spark, base + "/plain.csv", cols).collect())
-    bom = sorted(tuple(r) for r in read_code_csv(spark, base + "/bom.csv", cols).collect())
-    assert plain == bom == [("01", "0", "NA"), ("10", "", "x")]
+        handle.write("\ufeff" + text)
+    plain = sorted(tuple(r) for r in read_text_csv(spark, base + "/plain.csv", ["Name", "ProvCode", "RegCode"]).collect())
+    bom = sorted(tuple(r) for r in read_text_csv(spark, base + "/bom.csv", ["Name", "ProvCode", "RegCode"]).collect())
+    assert plain == bom == [("NA", "01", "0"), ("x", "10", "")]
+    with pytest.raises(ValueError, match="Sex"):
+        read_text_csv(spark, base + "/bom.csv", ["Name", "Sex"])
+
+
+def test_any_text_survives_export_and_reading(spark):
+    # Values made up to trouble a CSV reader.
+    values = ["", " outer ", "a,b", 'say "hi"', '"', '""', "line\nbreak", "carriage\r\nreturn\r", "NA", "null", "12/3", '="x"', "\\", "\\\"", "\t", "เขต", "#"]
+    rows = [(str(k), v, v) for k, v in enumerate(values)]
+    path = _scratch() + "/out"
+    sinks.export_csv(spark.createDataFrame(rows, "id string, a string, b string").repartition(2), path, ["b"], partition=None)
+    got = read_text_csv(spark, path, ["id", "a", "b"], wrapped=["b"]).collect()
+    assert sorted(tuple(r) for r in got) == sorted(rows)
 
 
 def test_keyed_update_never_inserts(spark):
@@ -82,17 +95,15 @@ def test_keyed_update_never_inserts(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", "10", "X"), ("b", "10", "y")]
 
 
-def test_sharded_tables_read_as_one_frame_with_their_code(spark, small_dir):
-    register = read_table(spark, small_dir, "house_register")
+def test_tables_of_provinces_read_as_one_frame(spark):
     base = _scratch()
-    codes = [r.CC_CODE for r in register.select("CC_CODE").distinct().limit(2).collect()]
-    paths = {}
-    for code in codes:
-        paths[str(code)] = f"{base}/register_{code}"
-        register.where(F.col("CC_CODE") == code).write.parquet(paths[str(code)])
-    shards = scan_shards(spark, paths, register.schema)
-    assert shards.count() == register.where(F.col("CC_CODE").isin(codes)).count()
-    assert shards.where(F.col("shard") != F.col("CC_CODE").cast("string")).count() == 0
+    spark.createDataFrame([("a", 1)], "name string, size int").write.parquet(f"{base}/register_07")
+    spark.createDataFrame([(2,), (3,)], "size int").write.parquet(f"{base}/register_10.parquet")
+    schema = T.StructType().add("name", "string").add("CC_CODE", "long").add("size", "integer")
+    shards = scan_shards(spark, f"{base}/register_*", schema, "CC_CODE")
+    assert shards.columns == schema.names
+    assert sorted((r.CC_CODE, r.size, r.name) for r in shards.collect()) == [(7, 1, "a"), (10, 2, None), (10, 3, None)]
+    assert [r.size for r in shards.where("CC_CODE = 7").collect()] == [1]
 
 
 def test_master_build_rerun_adds_nothing_and_keeps_a_ledger(spark, small_dir):
