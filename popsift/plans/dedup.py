@@ -11,14 +11,16 @@ from popsift.functions.text import blank_to_null, is_empty, normalize_code
 from popsift.functions.times import is_bad_time, parse_time
 from popsift.operators import dedup as dd
 from popsift.operators.ids import fill_surrogate_ids as fill_ids
-from popsift.presets import DEFAULT_BUILDING_CLASS, MASTER_CODE_WIDTHS, QUESTIONS, WINDOW_END
-from popsift.session import cut_lineage
-from popsift.sources import sinks
+from popsift.presets import DEFAULT_BUILDING_CLASS, MASTER_CODE_WIDTHS, OUTPUT_ORDER, QUESTIONS, WINDOW_END
+from popsift.schema import MASTER_RECORD
+from popsift.session import cut_lineage, fresh_path
+from popsift.sources import releases, sinks
 from popsift.sources.ledger import record_run
 from popsift.sources.tables import read_table
 
 FIELD_RULES = dd.DedupRules()
 ONLINE_RULES = dd.DedupRules(null_equals_blank=True, end_column="end_parsed", start_column="start_parsed")
+RELEASE_TARGETS = ("survivors", "working_master")
 AUDIT_COLUMNS = ["ProvCode", "building_class", "EA_Code_15", "All_POP_Count", "All_HH_Count",
                  "POP_Count", "HH_Count"]
 
@@ -176,6 +178,29 @@ def run_publish_survivors(spark: SparkSession, base_dir: str, survivor_target: s
                                     [survivor_target, master_target])
 
 
+def run_census_release(spark: SparkSession, base_dir: str, folder: str, ledger: str | None = None) -> DataFrame:
+    """Release the deduplicated census under ``folder``: survivor table and working master, in publishing order.
+
+    A province shows up in both at the same moment; a rerun adds nothing. Returns the rows written.
+    """
+    started = time.monotonic()
+    source = master(spark, base_dir)
+    survivors = kept_rows(source, FIELD_RULES).select(*source.columns)
+    written = releases.publish(survivors, folder, RELEASE_TARGETS, [*OUTPUT_ORDER, "IDEN"], finish=in_publishing_form)
+    if ledger:
+        record_run(spark, ledger, "census_release", {"read": source, "written": written}, started)
+    return written
+
+
+def census_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a reader of a first release sees: every row of both targets with its position there."""
+    folder = fresh_path(spark, "release")
+    run_census_release(spark, base_dir, folder, f"{folder}/ledger")
+    shown = [releases.read_released(spark, folder, target, MASTER_RECORD).select(
+        F.lit(target).alias("target"), "position", "IDEN", "ProvCode") for target in RELEASE_TARGETS]
+    return shown[0].unionByName(shown[1])
+
+
 def run_dedup_households(spark: SparkSession, base_dir: str, survivor_target: str, master_target: str,
                          area_audit: str, funnel: str, ledger: str) -> DataFrame:
     """One deduplication run: survivors to both targets, the area audit, the funnel and the ledger.
@@ -486,3 +511,11 @@ FROM kept k JOIN master_record m ON m.IDEN = k.IDEN WHERE k.is_kept"""
 
 
 PUBLISH_SURVIVORS_SQL = _publish_sql()
+
+CENSUS_RELEASE_SQL = f"""
+WITH published AS (SELECT IDEN FROM ({DEDUP_HOUSEHOLDS_SQL.strip().rstrip(";")})),
+placed AS (
+    SELECT IDEN, ProvCode, row_number() OVER (ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in (*OUTPUT_ORDER, "IDEN"))}) AS position
+    FROM master_record WHERE IDEN IN (SELECT IDEN FROM published))
+SELECT target, position, IDEN, ProvCode FROM placed, (VALUES ('survivors'), ('working_master')) AS targets(target)
+"""
