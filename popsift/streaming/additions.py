@@ -8,25 +8,37 @@ Online additions: each batch of online responses is anti-joined with the
 master's distinct person keys, which are written once, partitioned by
 province, so every batch reads only the key partitions of its provinces.
 
-Register top-up: each batch of register rows is applied against the master
-plus every row added by earlier batches, and a dwelling (``HOUSE_ID``) is
-applied at most once, even when copies of it arrive again later. Identifiers
-take the smallest free numbers of their area among the master and the
-earlier additions, so they stay unique across batches.
+Register top-up: the master's addresses and identifiers are written once into
+tables split by area (see :mod:`popsift.streaming.keyed`), and every batch adds its
+own. A batch reads only the parts that hold its areas, so its work does not
+grow with the master. A dwelling (``HOUSE_ID``) is applied at most once, even when
+copies of it arrive again later. Identifiers take the smallest free numbers
+of their area, so they stay unique across batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from popsift.plans.online import master_person_keys, person_key
-from popsift.plans.register import register_top_up_rows
+from popsift.plans.register import (
+    ADDRESS,
+    master_address_keys,
+    register_address_key,
+    register_persons,
+    to_master_layout,
+    with_register_ids,
+)
 from popsift.presets import ONLINE_PERSON_KEY
 from popsift.schema import MASTER_RECORD, TABLES
+from popsift.session import cut_lineage
 from popsift.streaming import batches as bt
+from popsift.streaming.keyed import KeyedTable
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -83,34 +95,61 @@ def online_additions(spark: SparkSession, store: str) -> DataFrame:
 
 # --- register top-up -------------------------------------------------------------
 
-APPLIED_SCHEMA = T.StructType([T.StructField("HOUSE_ID", T.LongType())])
+BUCKETS = 256
+AREA = ["ProvCode", "DistCode", "SubDistCode"]
+
+
+def register_tables(spark: SparkSession, store: str, buckets: int = BUCKETS) -> dict[str, KeyedTable]:
+    """Known addresses by area, identifiers by the area code in them, and the dwellings applied so far."""
+    def table(name: str, columns: Sequence[str], key: Sequence[str], kind: T.DataType = T.StringType()) -> KeyedTable:
+        schema = T.StructType([T.StructField(c, kind) for c in columns])
+        return KeyedTable(spark, f"{store.rstrip('/')}/{name}", schema, key, buckets)
+
+    return {"addresses": table("addresses", ADDRESS, AREA), "ids": table("ids", ["area", "IDEN"], ["area"]),
+            "applied": table("applied", ["HOUSE_ID"], ["HOUSE_ID"], T.LongType())}
+
 
+def _ids_by_area(rows: DataFrame) -> DataFrame:
+    return rows.select(F.expr("left(IDEN, length(IDEN) - 8)").alias("area"), "IDEN").where(F.length("IDEN") >= 8)
 
-def register_batch(register: DataFrame, batch_id: int, store: str, master: DataFrame) -> None:
-    """Master rows for the dwellings of one batch not applied before and absent from the master."""
-    spark = register.sparkSession
-    rows_table, applied_table = f"{store.rstrip('/')}/rows", f"{store.rstrip('/')}/applied"
-    earlier_rows = bt.read_batches(spark, rows_table, MASTER_RECORD, before=batch_id)
-    earlier_applied = bt.read_batches(spark, applied_table, APPLIED_SCHEMA, before=batch_id)
+
+def prepare_register_tables(spark: SparkSession, master: DataFrame, store: str, buckets: int = BUCKETS) -> None:
+    """Write the master's addresses and identifiers once per store, as the batch before the first."""
+    tables = register_tables(spark, store, buckets)
+    for name, rows in (("addresses", master_address_keys(master)), ("ids", _ids_by_area(master))):
+        if not bt.path_exists(spark, f"{tables[name].path}/latest/{bt.BATCH_COLUMN}=-1/_SUCCESS"):
+            tables[name].replace(rows, set(range(buckets)), -1)
+
+
+def register_batch(register: DataFrame, batch_id: int, store: str, buckets: int = BUCKETS) -> None:
+    """Master rows for the dwellings of one batch that were not applied before and whose address is not known."""
+    tables = register_tables(register.sparkSession, store, buckets)
     # Copies of a dwelling are identical rows, so one copy stands for all of them.
-    fresh = (register.dropDuplicates(["HOUSE_ID"])
-             .join(earlier_applied, ["HOUSE_ID"], "left_anti")
-             .persist())
-    try:
-        current = master.unionByName(earlier_rows)
-        bt.write_batch(register_top_up_rows(fresh, current), rows_table, batch_id)
-        bt.write_batch(fresh.select("HOUSE_ID"), applied_table, batch_id)
-    finally:
-        fresh.unpersist()
+    arrived = cut_lineage(register.dropDuplicates(["HOUSE_ID"]))
+    touched = {"applied": tables["applied"].buckets_of(arrived), "addresses": tables["addresses"].buckets_of(register_address_key(arrived))}
+    applied, known = (tables[name].read(touched[name], before=batch_id) for name in ("applied", "addresses"))
+    fresh = arrived.join(applied, ["HOUSE_ID"], "left_anti")
+    persons = cut_lineage(register_persons(fresh, known))
+    touched["ids"] = tables["ids"].buckets_of(persons.select(F.coalesce("EA_Code_15", F.lit("")).alias("area")))
+    ids = tables["ids"].read(touched["ids"], before=batch_id)
+    added = cut_lineage(to_master_layout(with_register_ids(persons, ids)))
+    bt.write_batch(added, f"{store.rstrip('/')}/rows", batch_id)
+    tables["ids"].replace(ids.unionByName(_ids_by_area(added)), touched["ids"], batch_id)
+    tables["addresses"].replace(known.unionByName(persons.select(*ADDRESS)).distinct(), touched["addresses"], batch_id)
+    tables["applied"].replace(applied.unionByName(fresh.select("HOUSE_ID")), touched["applied"], batch_id)
 
 
 def start_register_top_up(spark: SparkSession, register_source: str, master: DataFrame, store: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Stream register rows from ``register_source`` and add missing dwellings' persons under ``store``."""
+                          checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
+                          processing_time: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Stream register rows from ``register_source`` and add missing dwellings' persons under ``store``.
+
+    ``buckets`` is fixed for the life of a store.
+    """
+    prepare_register_tables(spark, master, store, buckets)
     stream = _source(spark, "house_register", register_source, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: register_batch(df, batch_id, store, master)))
+              .foreachBatch(lambda df, batch_id: register_batch(df, batch_id, store, buckets)))
     return _trigger(writer, available_now, processing_time).start()
 
 

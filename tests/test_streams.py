@@ -9,6 +9,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from popsift.operators.field import join_households
 from popsift.plans import dedup as dedup_jobs
@@ -105,7 +106,7 @@ def test_online_additions_stream_equals_batch_reconcile(spark, odd_dir, scratch)
 
 
 def test_online_survivor_stream_equals_batch_deduplication_across_restart(spark, odd_dir, scratch):
-    files = _split(spark, odd_dir, "online_response", 2)
+    files = _split(spark, odd_dir, "online_response", 3)
     source, store, checkpoint = scratch + "/in", scratch + "/store", scratch + "/progress"
     _feed(files[:1], source)
     survivors.start(spark, source, store, checkpoint).awaitTermination()
@@ -116,6 +117,25 @@ def test_online_survivor_stream_equals_batch_deduplication_across_restart(spark,
                ["IDEN", "Household_No", "ProvCode", "BuildingType", "Residing"])
 
 
+def test_one_response_rewrites_only_its_groups(spark, odd_dir, scratch):
+    rows = read_table(spark, odd_dir, "online_response").where("Residing = '1' and Household_No <> ''")
+    store = scratch + "/store"
+    survivors.process_batch(rows, 0, store)
+    # A made-up second answer of a household that had won its group: another household, everything else alike.
+    won = survivors.current_survivors(spark, store).where("FirstName is not null").orderBy("IDEN").limit(1).collect()
+    again = spark.createDataFrame(won, rows.schema).withColumns(
+        {"Household_No": F.lit(" 0 first in order"), "IDEN": F.concat(F.lit("x"), "IDEN")})
+    survivors.process_batch(again, 1, store)
+    survivors.process_batch(again, 1, store)  # a replay changes nothing
+    for table in survivors.tables(spark, store):
+        versions = table.latest()
+        assert len(versions) > 50
+        assert 1 <= sum(v == 1 for v in versions.values()) <= 3
+    whole = rows.unionByName(again)
+    expected = dedup_jobs.kept_rows(dedup_jobs.with_parsed_times(whole), dedup_jobs.ONLINE_RULES)
+    _same_rows(survivors.current_survivors(spark, store), expected, ["IDEN", "Household_No", "ProvCode", "BuildingType", "Residing"])
+
+
 def test_register_stream_in_one_batch_equals_top_up_of_distinct_dwellings(spark, odd_dir, scratch):
     master = read_table(spark, odd_dir, "master_record")
     register = read_table(spark, odd_dir, "house_register")
@@ -144,11 +164,20 @@ def test_register_stream_never_adds_a_dwelling_or_id_twice(spark, odd_dir, scrat
     added = additions.register_additions(spark, store)
     assert added.select("IDEN").distinct().count() == added.count()
     assert added.join(master.select("IDEN"), ["IDEN"], "left_semi").count() == 0
-    applied = additions.bt.read_batches(spark, store + "/applied", additions.APPLIED_SCHEMA)
+    applied = additions.register_tables(spark, store)["applied"].read()
     assert applied.select("HOUSE_ID").distinct().count() == applied.count()
     dwellings = read_table(spark, odd_dir, "house_register").select("HOUSE_ID").distinct().count()
     assert applied.count() == dwellings
 
+    # One more dwelling, made up for the test, touches one part of each table.
+    one = read_table(spark, odd_dir, "house_register").where("HTYPE_NAME is null and TOTAL_MEMBERS > 0").limit(1)
+    one = spark.createDataFrame(one.withColumns({"HOUSE_ID": F.lit(-1).cast("long"), "HNO": F.lit("new house")}).collect(), one.schema)
+    before = added.count()
+    additions.register_batch(one, 99, store)
+    assert additions.register_additions(spark, store).count() > before
+    for table in additions.register_tables(spark, store).values():
+        assert list(table.latest().values()).count(99) == 1
+
 
 def test_unit_rows_have_one_row_per_household_or_childless_building(spark, small_dir):
     static = {name: read_table(spark, small_dir, name) for name in FIELD_STATIC}
