@@ -68,8 +68,17 @@ def master_rows(flat: DataFrame, control: DataFrame, labels: DataFrame, id_order
     return assign_scrambled_ids(rows, "EA_Code_15", id_order).select(*MASTER_COLUMNS)
 
 
+def by_approval(t: dict[str, DataFrame], approved: bool) -> DataFrame:
+    """Field buildings in areas that their province approved, or all others."""
+    areas = fo.approved_areas(t["ea_control"], columns=["ApproveStatusProv"]).select(F.col("EA_CODE_15").alias("EA_Code_15"))
+    return t["census_building"].join(areas, ["EA_Code_15"], "left_semi" if approved else "left_anti").select(
+        *t["census_building"].columns)
+
+
 def build_master_frame(t: dict[str, DataFrame]) -> DataFrame:
-    return master_rows(flatten_active(t), t["ea_control"], t["prov_labels"])
+    # Other buildings go first, so that their households and persons are never joined.
+    flat = flatten_active(t | {"census_building": by_approval(t, True)})
+    return master_rows(flat, t["ea_control"], t["prov_labels"])
 
 
 # --- jobs -------------------------------------------------------------------
@@ -141,15 +150,17 @@ def build_master_record(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_master_frame(_field_tables(spark, base_dir))
 
 
-def build_stages(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows at each stage of the master build before writing, with their ``ProvCode``."""
+def build_stages(t: dict[str, DataFrame], written: DataFrame) -> dict[str, DataFrame]:
+    """The rows at each stage of a master build that wrote ``written``, with their ``ProvCode``.
+
+    Approved rows are all written, so only what lies outside the approved areas is flattened for the counts.
+    """
     b, h, p = active_field(t)
-    flat = fo.flatten_hierarchy(b.select("Building_No", "ProvCode", "EA_Code_15"),
-                                h.select("Building_No", "Household_No"),
-                                p.select("Building_No", "Household_No", "Population_No"))
-    areas = fo.approved_areas(t["ea_control"], columns=["ApproveStatusProv"])
-    approved = fo.attach_areas(flat, areas, how="inner")
-    return {"buildings": b, "households": h, "persons": p, "flattened": flat, "approved": approved}
+    others = fo.filter_active(by_approval(t, False), require_assignment=True)
+    left_out = fo.flatten_hierarchy(others.select("Building_No", "ProvCode"), h.select("Building_No", "Household_No"),
+                                    p.select("Building_No", "Household_No", "Population_No"))
+    flattened = written.select("ProvCode").unionByName(left_out.select("ProvCode"))
+    return {"buildings": b, "households": h, "persons": p, "flattened": flattened, "approved": written, "written": written}
 
 
 def run_build_master(spark: SparkSession, base_dir: str, target: str, ledger: str) -> DataFrame:
@@ -164,9 +175,11 @@ def run_build_master(spark: SparkSession, base_dir: str, target: str, ledger: st
     t["census_building"] = sinks.rows_for_new_provinces(t["census_building"], loaded)
     if fo.filter_active(t["census_building"], require_assignment=True).isEmpty():
         return read_ledger(spark, ledger).limit(0)
-    written = sinks.append_if_absent(build_master_frame(t), target)
-    stages = {stage: sinks.rows_for_new_provinces(rows, loaded) for stage, rows in build_stages(t).items()}
-    return record_run(spark, ledger, "build_master", stages | {"written": written}, started)
+    sinks.append_if_absent(build_master_frame(t), target)
+    # Counted from the files, where the province is a folder name.
+    stages = build_stages(t, sinks.read_target(spark, target, MASTER_RECORD))
+    stages = {stage: sinks.rows_for_new_provinces(rows, loaded) for stage, rows in stages.items()}
+    return record_run(spark, ledger, "build_master", stages, started)
 
 
 def stage_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

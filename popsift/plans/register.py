@@ -134,9 +134,9 @@ def expand_counts(df: DataFrame) -> DataFrame:
     }).drop("_pos")
 
 
-def register_persons(register: DataFrame, master: DataFrame) -> DataFrame:
-    """New register persons (before ids): address key, recodes and expanded head counts."""
-    rows = expand_counts(new_dwellings(register, master))
+def dwelling_persons(dwellings: DataFrame) -> DataFrame:
+    """The persons of :func:`new_dwellings`, before ids: recodes and expanded head counts."""
+    rows = expand_counts(dwellings)
     area, area_name = area_class()
     return rows.withColumns({
         "EA_Code_15": synthetic_area_code(rows),
@@ -253,12 +253,13 @@ def register_new_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
 def sequential_register_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """New register persons numbered per area with the smallest free suffixes."""
     register, master = _tables(spark, base_dir)
-    return with_register_ids(register_persons(register, master), master).select("HOUSE_ID", "position", "IDEN")
+    persons = dwelling_persons(cut_lineage(new_dwellings(register, master)))
+    return with_register_ids(persons, master).select("HOUSE_ID", "position", "IDEN")
 
 
 def register_top_up_rows(register: DataFrame, master: DataFrame) -> DataFrame:
     """Register persons missing from ``master``, as full master rows with new ids."""
-    return to_master_layout(with_register_ids(register_persons(register, master), master))
+    return to_master_layout(with_register_ids(dwelling_persons(cut_lineage(new_dwellings(register, master))), master))
 
 
 def top_up_from_register(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,13 +284,14 @@ def append_from_register(spark: SparkSession, register: DataFrame, master: DataF
     written = sinks.read_target(spark, target, T.StructType([*MASTER_RECORD.fields, register.schema["HOUSE_ID"]]))
     current = master.unionByName(written.select(*master.columns))
     fresh = register.join(written.select("HOUSE_ID").distinct(), ["HOUSE_ID"], "left_anti")
-    persons = with_register_ids(register_persons(fresh, current), current)
+    dwellings = cut_lineage(new_dwellings(fresh, current))
+    persons = with_register_ids(dwelling_persons(dwellings), current)
     added = cut_lineage(to_master_layout(persons, keep=["HOUSE_ID"]))
     added.write.mode("append").partitionBy("ProvCode").parquet(target)
     if ledger:
         record_run(spark, ledger, "top_up_from_register", {
             "read": local_codes(register), "reference": master, "dwellings": local_codes(register.where(is_dwelling())),
-            "new_addresses": new_dwellings(fresh, master), "written": added}, started)
+            "new_addresses": dwellings, "written": added}, started)
     return added.drop("HOUSE_ID")
 
 

@@ -19,7 +19,8 @@ def source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     master = read_table(spark, base_dir, "master_record").select("ProvCode", F.lit("master").alias("source"))
     online = online_jobs.reconcile_online(spark, base_dir).select("ProvCode", F.lit("online_new").alias("source"))
     persons = read_table(spark, base_dir, "master_record")
-    register = register_jobs.register_persons(read_table(spark, base_dir, "house_register"), persons).select(
+    register = register_jobs.dwelling_persons(
+        register_jobs.new_dwellings(read_table(spark, base_dir, "house_register"), persons)).select(
         "ProvCode", F.lit("register_new").alias("source"))
     survey = survey_jobs.admitted_rows(read_table(spark, base_dir, "supp_survey"), persons).select(
         "ProvCode", F.lit("survey_new").alias("source"))

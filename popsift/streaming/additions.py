@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from popsift.plans.online import master_person_keys, person_key
 from popsift.plans.register import (
     ADDRESS,
+    dwelling_persons,
     master_address_keys,
+    new_dwellings,
     register_address_key,
-    register_persons,
     to_master_layout,
     with_register_ids,
 )
@@ -129,7 +130,7 @@ def register_batch(register: DataFrame, batch_id: int, store: str, buckets: int
     touched = {"applied": tables["applied"].buckets_of(arrived), "addresses": tables["addresses"].buckets_of(register_address_key(arrived))}
     applied, known = (tables[name].read(touched[name], before=batch_id) for name in ("applied", "addresses"))
     fresh = arrived.join(applied, ["HOUSE_ID"], "left_anti")
-    persons = cut_lineage(register_persons(fresh, known))
+    persons = cut_lineage(dwelling_persons(new_dwellings(fresh, known)))
     touched["ids"] = tables["ids"].buckets_of(persons.select(F.coalesce("EA_Code_15", F.lit("")).alias("area")))
     ids = tables["ids"].read(touched["ids"], before=batch_id)
     added = cut_lineage(to_master_layout(with_register_ids(persons, ids)))
