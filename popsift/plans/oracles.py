@@ -6,7 +6,7 @@ DuckDB and compare its rows with the Spark job's rows.
 
 from __future__ import annotations
 
-from popsift.plans import dedup, demographics, master, online, register, reports, survey
+from popsift.plans import dedup, demographics, master, online, population, register, reports, survey
 
 ORACLE_SQL: dict[str, str] = {
     "active_buildings": master.ACTIVE_BUILDINGS_SQL,
@@ -62,4 +62,10 @@ ORACLE_SQL: dict[str, str] = {
     "source_coverage": reports.SOURCE_COVERAGE_SQL,
     "publish_survivors": dedup.PUBLISH_SURVIVORS_SQL,
     "district_coverage_gap": reports.DISTRICT_COVERAGE_GAP_SQL,
+    "census_release": dedup.CENSUS_RELEASE_SQL,
+    "population_tables": population.POPULATION_TABLES_SQL,
+    "migration_flows": population.MIGRATION_FLOWS_SQL,
+    "public_use_microdata": population.PUBLIC_USE_MICRODATA_SQL,
+    "impute_answers": population.IMPUTE_ANSWERS_SQL,
+    "interviewer_time_conflicts": reports.INTERVIEWER_TIME_CONFLICTS_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popsift.functions.text import is_empty, parse_integer
@@ -10,7 +10,8 @@ from popsift.operators.components import connected_components
 from popsift.plans import online as online_jobs
 from popsift.plans import register as register_jobs
 from popsift.plans import survey as survey_jobs
-from popsift.presets import ADDRESS_KEY
+from popsift.presets import ADDRESS_KEY, CITIZEN_MARKER
+from popsift.session import cut_lineage
 from popsift.sources.tables import read_table
 
 
@@ -88,6 +89,46 @@ def duplicate_address_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
         "ProvCode", "Household_No", F.col("label").alias("cluster_id"), "size")
 
 
+def overlapping_interviews(interviews: DataFrame) -> DataFrame:
+    """Per ``code``: interviews (``start`` up to ``end``), those that overlap another, and the most at one moment.
+
+    Starts and ends are counted per moment, and running totals give the interviews under way. Totals are taken within
+    days first and then over days, so that one very busy code is shared out over tasks.
+    """
+    starts = interviews.select("code", F.col("start").alias("at"), F.lit(1).alias("change"), "end")
+    ends = interviews.select("code", F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(None).alias("end"))
+    moments = cut_lineage(starts.unionByName(ends).groupBy("code", "at").agg(
+        F.sum("change").alias("change"), F.count("end").alias("started"), F.max("end").alias("end")).withColumn("day", F.to_date("at")))
+    began = F.when(F.col("started") > 0, F.col("at"))
+    days = moments.groupBy("code", "day").agg(F.sum("change").alias("change"), F.min(began).alias("first"))
+    by_day = Window.partitionBy("code").orderBy("day")
+    carried = days.select("code", "day",
+                          F.coalesce(F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carried"),
+                          F.min("first").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next_day"))
+    within = Window.partitionBy("code", "day").orderBy("at")
+    under_way = F.col("carried") + F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.coalesce(F.min(began).over(within.rowsBetween(1, Window.unboundedFollowing)), F.col("next_day"))
+    swept = moments.join(carried, ["code", "day"]).select("code", "started", "end", under_way.alias("under_way"), following.alias("following"))
+    # An interview overlaps another if one is under way at its start or starts before its end.
+    overlaps = (F.col("under_way") > 1) | F.coalesce(F.col("following") < F.col("end"), F.lit(False))
+    return swept.groupBy("code").agg(
+        F.sum("started").alias("interviews"), F.sum(F.when(overlaps, F.col("started")).otherwise(0)).alias("conflicting"),
+        F.max("under_way").alias("most_at_once"))
+
+
+def interviewer_time_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per interviewer: household interviews, those held at the same time as another, and the most at one moment.
+
+    Households that citizens entered themselves, and those without a code or a positive duration, are left out.
+    """
+    households = read_table(spark, base_dir, "census_household")
+    by_citizen = F.coalesce(F.col("CrtdByName").contains(CITIZEN_MARKER), F.lit(False))
+    interviews = households.where(~is_empty("CrtdByCode") & (F.col("CrtdDateEnd") > F.col("CrtdDateStart")) & ~by_citizen)
+    return overlapping_interviews(interviews.select(
+        F.col("CrtdByCode").alias("code"), F.col("CrtdDateStart").alias("start"), F.col("CrtdDateEnd").alias("end"))
+    ).withColumnRenamed("code", "CrtdByCode")
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 
 def _source_coverage_sql() -> str:
@@ -159,3 +200,15 @@ FROM registered r FULL OUTER JOIN counted c ON r.ProvCode = c.ProvCode AND r.Dis
 
 
 DISTRICT_COVERAGE_GAP_SQL = _district_coverage_sql()
+
+INTERVIEWER_TIME_CONFLICTS_SQL = """
+WITH held AS (
+  SELECT row_number() OVER () AS id, CrtdByCode, CrtdDateStart AS s, CrtdDateEnd AS e FROM census_household
+  WHERE CrtdByCode <> '' AND CrtdDateEnd > CrtdDateStart AND coalesce(CrtdByName NOT LIKE '%ประชาชน%', true)),
+pairs AS (
+  SELECT a.id, a.CrtdByCode, count(*) FILTER (WHERE b.id <> a.id) AS others,
+         count(*) FILTER (WHERE b.s <= a.s) AS at_start
+  FROM held a JOIN held b ON a.CrtdByCode = b.CrtdByCode AND a.s < b.e AND b.s < a.e GROUP BY ALL)
+SELECT CrtdByCode, count(*) AS interviews, count(*) FILTER (WHERE others > 0) AS conflicting, max(at_start) AS most_at_once
+FROM pairs GROUP BY ALL
+"""
