@@ -1,9 +1,9 @@
-"""Finding benchmark passages in documents by SimHash fingerprints of item-sized windows.
+"""Finding benchmark passages in documents by shared word runs, with SimHash fingerprints as a filter.
 
 A document window as long as an item can only be similar to it if they share a run of five
-words, so windows are cut where a document has a run of the item. Each window gets a
+words, so windows are cut where a document has a run of the item; this join proposes all pairs. Each window gets a
 64-bit SimHash fingerprint. An index over the eight bytes of the items' fingerprints, with all
-values within two bits of each byte, finds every window whose fingerprint is within 23 bits of
+values within two bits of each byte, keeps every proposed window whose fingerprint is within 23 bits of
 the item's: among eight bytes that differ in at most 23 bits, one differs in at most two.
 Their similarity is then computed exactly from all word runs, weighted by how often they occur.
 """

@@ -1,10 +1,10 @@
-"""Removal of passages that repeat across or within documents, found in FM-indexes of passage shards.
+"""Removal of passages that repeat across or within documents: window hashes find them, FM-indexes of shards place them.
 
-A corpus-wide count of all windows tells which ones occur more than once. Their passages are sent
+A corpus-wide count of window hashes tells which windows occur more than once, and so decides what repeats. Their passages are sent
 to shards by the smallest word-group hash in a window, so equal windows meet in one shard. Equal
 passages arrive as one. Each shard builds an FM-index of its passages and runs all
-windows through it by backward search; the range of suffixes that a window matches gives its earliest
-occurrence. Words of later occurrences are removed.
+windows through it by backward search; the range of suffixes that a window matches leads to its earliest
+occurrence. Equal hashes always share a range, so the search orders repeats but finds no further ones. Words of later occurrences are removed.
 """
 
 from __future__ import annotations
