@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from popsift.functions.text import last_digits, normalize_code, strip_ws
+from popsift.functions.text import last_digits, normalize_code, pad_integer, strip_ws
 from popsift.operators.ids import assign_sequential_ids
 from popsift.presets import (
     AREA_CLASS_RULES,
@@ -219,9 +219,9 @@ def synthesize_area_code(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_local_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-digit local codes from cumulative register codes."""
+    """Two-digit local codes from cumulative register codes; a longer province code stays whole."""
     register = read_table(spark, base_dir, "house_register")
-    return local_codes(register).select("HOUSE_ID", "ProvCode", "DistCode", "SubDistCode", "VilCode")
+    return local_codes(register).select("HOUSE_ID", pad_integer(F.col("CC_CODE"), 2).alias("ProvCode"), "DistCode", "SubDistCode", "VilCode")
 
 
 def register_count_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def append_from_register(spark: SparkSession, register: DataFrame, master: DataF
     dwellings = cut_lineage(new_dwellings(fresh, current))
     persons = with_register_ids(dwelling_persons(dwellings), current)
     added = cut_lineage(to_master_layout(persons, keep=["HOUSE_ID"]))
-    added.write.mode("append").partitionBy("ProvCode").parquet(target)
+    sinks.append_rows(added, target)
     if ledger:
         record_run(spark, ledger, "top_up_from_register", {
             "read": local_codes(register), "reference": master, "dwellings": local_codes(register.where(is_dwelling())),

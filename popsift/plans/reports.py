@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popsift.functions.text import is_empty, parse_integer
+from popsift.functions.text import is_empty, pad_integer, parse_integer
 from popsift.operators.components import connected_components
 from popsift.plans import online as online_jobs
 from popsift.plans import register as register_jobs
@@ -165,7 +165,7 @@ def district_coverage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from popsift.functions.text import last_digits, normalize_code
     register = read_table(spark, base_dir, "house_register").dropDuplicates(["HOUSE_ID"])
-    registered = (register.groupBy(F.lpad(F.col("CC_CODE").cast("string"), 2, "0").alias("ProvCode"),
+    registered = (register.groupBy(pad_integer(F.col("CC_CODE"), 2).alias("ProvCode"),
                                    last_digits("AA_CODE").alias("DistCode"))
                   .agg(F.sum(F.greatest(F.coalesce(F.col("TOTAL_MEMBERS"), F.lit(0)), F.lit(0)))
                        .cast("long").alias("register_persons")))

@@ -74,7 +74,7 @@ def publish_to_targets(df: DataFrame, paths: Sequence[str], partition: str = "Pr
 
 
 def append_rows(df: DataFrame, path: str, partition: str | None = "ProvCode") -> None:
-    """Unguarded append; nothing is written for empty input."""
+    """Unguarded append, for jobs that choose only new rows themselves."""
     writer = df.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
