@@ -22,7 +22,8 @@ from popsift.session import cut_lineage
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 LEVELS = 4  # steps per doubling in which held-out counts are summed up
-SPAN = 34 * LEVELS
+BUCKETS = 65  # one for 0 and one for each doubling of a 64-bit count
+SPAN = BUCKETS * LEVELS
 
 
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,13 +67,13 @@ def learn_weights(cells: np.ndarray, times: np.ndarray, n_words: int, n_distinct
     chance = np.stack([np.where(pair > 0, 2.0 ** (-(pair - 1) / LEVELS), 0),
                        np.where(word > 0, 2.0 ** ((word - 1) / LEVELS), 0) / max(n_words, 1),
                        np.full(len(cells), 1 / (n_distinct + 1))])
-    weights = np.full((3, 34), 1 / 3)
+    weights = np.full((3, BUCKETS), 1 / 3)
     weights[:, 0] = 0, 0.5, 0.5  # nothing follows an unseen word
     for _ in range(rounds):
         part = weights[:, bucket] * chance
         part *= times / part.sum(axis=0)
         # Half a position each keeps unknown words possible in every bucket.
-        summed = np.stack([np.bincount(bucket, p, 34) for p in part]) + 0.5 * (weights > 0)
+        summed = np.stack([np.bincount(bucket, p, BUCKETS) for p in part]) + 0.5 * (weights > 0)
         weights = summed / summed.sum(axis=0)
     return weights
 
@@ -134,7 +135,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 sizes = batch["sizes"][row].values.to_numpy()
                 first = np.cumsum(sizes) - sizes
-                word, pair = (unpack(batch[c][row].as_py(), int(sizes.sum()), np.uint32) for c in ("words", "pairs"))
+                word, pair = (unpack(batch[c][row].as_py(), int(sizes.sum())) for c in ("words", "pairs"))
                 context = _contexts(word, sizes)
                 mix = weights[:, _bucket(context)]
                 chance = mix[0] * pair / np.maximum(context, 1) + mix[1] * word / max(n_words, 1) + mix[2] / (n_distinct + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.llm.arrow_text import mixed, small_batches, split_words, window_hashes
-from popsift.llm.blocks import count_keys, into_blocks, spread_totals
+from popsift.llm.blocks import count_keys, into_blocks, shortened, spread_totals
 from popsift.llm.documents import read_documents
 from popsift.llm.fm_index import FMIndex
 
@@ -50,7 +50,7 @@ def _passages(table: pa.Table, answers: pa.Table) -> pa.Table:
     """Runs of windows that occur more than once and share a route, with the words they cover."""
     hashes, first = _words(table)
     starts = _windows(hashes, first)
-    starts = starts[spread_totals(window_hashes(hashes, WINDOW)[starts], answers) > 1]
+    starts = starts[spread_totals(shortened(window_hashes(hashes, WINDOW)[starts]), answers) > 1]
     groups = window_hashes(hashes, GROUP)
     route = np.full(len(starts), 0xFFFFFFFFFFFFFFFF, np.uint64)
     for k in range(WINDOW - GROUP + 1 if len(starts) else 0):
@@ -136,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def window_keys(table: pa.Table) -> tuple[np.ndarray, None]:
         hashes, first = _words(table)
-        return window_hashes(hashes, WINDOW)[_windows(hashes, first)], None
+        return shortened(window_hashes(hashes, WINDOW)[_windows(hashes, first)]), None
 
     passages = (blocks.docs.groupBy("block").cogroup(count_keys(blocks, window_keys).groupBy("block")).applyInArrow(
         _passages, "block int, doc_id long, doc_key long, start long, size long, route long, piece long, words binary"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popsift.llm.arrow_text import mixed, small_batches, split_words, window_hashes
-from popsift.llm.blocks import count_keys, into_blocks, spread_totals
+from popsift.llm.blocks import count_keys, into_blocks, shortened, spread_totals
 from popsift.llm.documents import read_documents
 from popsift.operators.components import connected_components
 from popsift.session import cut_lineage
@@ -77,7 +77,7 @@ def _candidate_sets(docs: DataFrame) -> DataFrame:
         hashes, of = _sets_of(table)
         n = table.num_rows
         sizes = np.bincount(of, minlength=n)
-        documents = spread_totals(hashes, answers)
+        documents = spread_totals(shortened(hashes), answers)
         shared = np.bincount(of, documents > 1, minlength=n)
         able = (sizes > 0) & (100 * shared >= PERCENT * sizes)
         set_key = np.zeros(n, np.uint64)
@@ -90,7 +90,7 @@ def _candidate_sets(docs: DataFrame) -> DataFrame:
         lists = pa.ListArray.from_arrays(ends, pa.array(ordered[order]), mask=pa.array(~able)) if n else pa.array([], pa.list_(pa.int64()))
         return pa.table({"doc_id": table["doc_id"], "doc_key": table["doc_key"], "n_shingles": sizes.astype(np.int64), "set_key": mixed(set_key).view(np.int64), "shingles": lists})
 
-    counts = count_keys(blocks, lambda table: (_sets_of(table)[0], None))
+    counts = count_keys(blocks, lambda table: (shortened(_sets_of(table)[0]), None))
     return cut_lineage(blocks.docs.groupBy("block").cogroup(counts.groupBy("block"))
                        .applyInArrow(sift, "doc_id long, doc_key long, n_shingles long, set_key long, shingles array<long>"))
 
