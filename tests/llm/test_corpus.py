@@ -304,6 +304,16 @@ def test_languages_on_held_out_documents(spark, medium_dir, docs, nothing):
     assert all(r.lang_pred == "und" and r.score == 0 for r in odd.values())
 
 
+def test_every_letter_has_its_own_vector(spark):
+    vectors = language_id.letter_vectors(np.array([0x4E00, 0x4E00 + 127, 0x4E00]), 512).astype(int)
+    assert (vectors[0] == vectors[2]).all() and abs(vectors[0] @ vectors[1]) < 128
+    # Two made-up languages whose letters lie 127 code points apart.
+    texts = ["".join(chr(0x4E00 + (k * j) % 50) for j in range(80)) for k in range(1, 9)]
+    rows = [(t, "low") for t in texts] + [("".join(chr(ord(c) + 127) for c in t), "high") for t in texts]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language_id.identify_languages(docs, docs).collect())
+
+
 def test_quality_on_held_out_ratings(spark, medium_dir, docs, nothing):
     folder = medium_dir.replace("sf0.01", "sf0.1")
     table, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
