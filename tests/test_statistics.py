@@ -25,6 +25,13 @@ def test_nearest_answers_across_tasks(spark):
         assert got[k] == (before[-1] if before else after[0] if after else None)
 
 
+def test_nearest_answers_read_a_large_group_once(spark, capsys):
+    df = spark.createDataFrame([("a", k, None) for k in range(9)], "g string, k int, v string")
+    with_nearest(df, ["g"], [F.col("k").asc()], ["v"]).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_overlapping_interviews(spark):
     rng = random.Random(9)
     day = datetime(2025, 7, 1)
